@@ -60,7 +60,7 @@ def rows_of_duck(con, sql):
 
 
 def row_count(con, sql):
-    return con.sql(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+    return con.sql(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
 
 
 def assert_same(df, con, sql):
