@@ -2,9 +2,10 @@
 
 Feeds are re-extracted now and then, so a line can arrive more than once as
 an exact copy with the same ``line_id``.  Every sum over lines first keeps
-one copy per ``line_id``.  The dedup shuffles on ``line_id`` -- a key with no
-hot values -- so it spreads evenly even when one distributor owns a third
-of the lines; the later grouping by business keys then sees a single copy.
+one copy per ``line_id``.  The dedup shuffles on a hash of the whole line,
+``line_id`` included -- a key with no hot values -- so it spreads evenly
+even when one distributor owns a third of the lines; the later grouping by
+business keys then sees a single copy.
 Filters and projections are applied before the dedup so the scan prunes
 columns and row groups and the shuffle carries only what is needed.
 """
@@ -18,8 +19,17 @@ from pyspark.sql import functions as F
 
 
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per ``key``; valid because rows sharing the key are copies."""
-    return df.dropDuplicates([key])
+    """One row per ``key``; valid because rows sharing the key are exact copies.
+
+    Because copies agree on every column, ``distinct()`` over the projected
+    columns (which must include ``key``) removes exactly the copies.  It is
+    planned as a hash aggregate keyed on all columns -- combined map-side,
+    no sort -- whereas ``dropDuplicates([key])`` keeps ``first()`` buffers
+    for string columns and falls back to a sort-based aggregate.
+    """
+    if key not in df.columns:
+        raise ValueError(f"distinct_lines needs the key column {key!r} in the projection")
+    return df.distinct()
 
 
 def optional_filter(df: DataFrame, predicates: dict[str, Column | None]) -> DataFrame:

@@ -20,11 +20,16 @@ def top_k_per_group(df: DataFrame, partition: list[str], order: list[Column], k:
 
 
 def nth_distinct_desc(df: DataFrame, partition: list[str], value: str, n: int) -> DataFrame:
-    """The n-th greatest distinct ``value`` per group; groups with fewer give no row."""
-    vals = df.select(*partition, value).distinct()
+    """The n-th greatest distinct ``value`` per group; groups with fewer give no row.
+
+    ``dense_rank`` gives equal values one rank, so no separate distinct
+    (and its shuffle) is needed; the ``<= n`` filter lets Spark cut each
+    group to its top ranks before the shuffle, and the final distinct runs
+    over the handful of surviving rows.
+    """
     w = Window.partitionBy(*partition).orderBy(F.col(value).desc())
-    return (vals.withColumn("_dr", F.dense_rank().over(w))
-            .where(F.col("_dr") <= n).where(F.col("_dr") == n).drop("_dr"))
+    ranked = df.select(*partition, value).withColumn("_dr", F.dense_rank().over(w))
+    return ranked.where(F.col("_dr") <= n).where(F.col("_dr") == n).drop("_dr").distinct()
 
 
 def paginate(df: DataFrame, order: list[Column], page: int, size: int,

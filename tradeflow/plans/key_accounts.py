@@ -170,12 +170,12 @@ def monthly_key_account_returns(spark: SparkSession, base: str, as_of="2024-09-1
 def first_line_amount(lines: DataFrame, invoice: list[str], amount: str) -> DataFrame:
     """Keep an invoice-level amount on the invoice's lowest ``line_id``, zero elsewhere.
 
-    The lines are clustered once by invoice; the copy removal on
-    ``(invoice, line_id)`` and the per-invoice window both reuse that
-    clustering, so the job needs one shuffle.  An invoice is small, and a
+    The lines are clustered once by invoice; the copy removal (a
+    ``distinct`` over the line, whose copies are identical) and the
+    per-invoice window both reuse that clustering, so the job needs one shuffle.  An invoice is small, and a
     large distributor's invoices spread over many partitions.
     """
-    keyed = lines.repartition(*invoice).dropDuplicates([*invoice, "line_id"])
+    keyed = lines.repartition(*invoice).distinct()
     w = Window.partitionBy(*invoice)
     keep = F.col("line_id") == F.min("line_id").over(w)
     return keyed.withColumn(amount, F.when(keep, F.col(amount)).otherwise(F.lit(0).cast("decimal(18,2)")))
