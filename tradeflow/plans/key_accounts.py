@@ -411,39 +411,50 @@ def weekly_fact_of(flows: dict[str, DataFrame]) -> DataFrame:
     isf = flows["IS"].select(
         "flow", "line_id", "dist_code", "retailer_code", F.col("invoice_no").alias("doc_no"),
         F.col("invoice_date").alias("doc_date"), "sku", F.col("qty").cast("bigint").alias("qty"), "rate",
-        "net_rate", "tax_amount", money(F.col("qty") * F.col("rate")).alias("amount"), "wds_amount", "confirm",
+        "net_rate", "tax_amount", total(F.col("qty") * F.col("rate")).alias("amount"), "wds_amount", "confirm",
         "account_list")
 
     def direct(df):
         return df.select("flow", "line_id", "dist_code", F.col("account_code").alias("retailer_code"),
                          F.col("invoice_no").alias("doc_no"), F.col("invoice_date").alias("doc_date"), "sku",
                          F.col("pieces").alias("qty"), money(nul).alias("rate"), "net_rate", "tax_amount",
-                         F.col("subtotal").alias("amount"), money(nul).alias("wds_amount"),
+                         total("subtotal").alias("amount"), money(nul).alias("wds_amount"),
                          nul.cast("string").alias("confirm"), F.lit("direct").alias("account_list"))
     irf = flows["IR"].select(
         "flow", "line_id", "dist_code", "retailer_code", F.col("return_ref").alias("doc_no"),
         F.col("return_date").alias("doc_date"), "sku", F.col("qty").cast("bigint").alias("qty"), "rate",
-        "net_rate", F.col("tax").alias("tax_amount"), money(F.col("qty") * F.col("rate")).alias("amount"),
+        "net_rate", F.col("tax").alias("tax_amount"), total(F.col("qty") * F.col("rate")).alias("amount"),
         money(nul).alias("wds_amount"), nul.cast("string").alias("confirm"), "account_list")
     return isf.unionByName(direct(flows["DS"])).unionByName(direct(flows["G2"])).unionByName(irf)
 
 
+def control_totals_from_fact(fact: DataFrame) -> DataFrame:
+    """Control totals read off the weekly fact (same figures as ``control_totals_of``)."""
+    term = (F.when(F.col("flow") == "IS", F.col("amount") + F.col("tax_amount"))
+            .when(F.col("flow").isin("DS", "G2"), F.col("amount")))
+    return (fact.groupBy("dist_code", "confirm", "flow")
+            .agg(F.count("*").alias("lines"), total(F.sum(term)).alias("total")))
+
+
 def weekly_key_account_fact(spark: SparkSession, base: str, as_of="2024-08-14") -> DataFrame:
     """Build and reload the week's key-account fact with its control and representative totals.
 
-    The fact, the control totals and the representative tables are each
-    written into the week's partition (a rerun replaces the week), then the
-    run is registered.  Returns the fact partition read back.
+    The four flows are computed once and written into the week's partition
+    of the fact (a rerun replaces the week).  Control totals and the
+    representative tables are then derived from the written fact -- a
+    week's worth of rows -- instead of re-reading the feeds, and written
+    into their own week partitions; finally the run is registered.
+    Returns the fact partition read back.
     """
     from tradeflow.session import new_run_id
     from tradeflow.sources.sinks import log_run, replace_partition
     s, e = _week(as_of)
     run_id = new_run_id()
-    flows = weekly_flows(spark, base, as_of)
     week = {"week_start": s.isoformat()}
-    fact = replace_partition(weekly_fact_of(flows), spark, "weekly_key_account_fact", week)
-    replace_partition(control_totals_of(flows), spark, "weekly_control_totals", week)
-    summary = rep_summary_of(flows["IS"], load(spark, base, "retailers"))
+    fact = replace_partition(weekly_fact_of(weekly_flows(spark, base, as_of)), spark,
+                             "weekly_key_account_fact", week)
+    replace_partition(control_totals_from_fact(fact), spark, "weekly_control_totals", week)
+    summary = rep_summary_of(fact.where(F.col("flow") == "IS"), load(spark, base, "retailers"))
     replace_partition(summary.where(F.col("level") == "detail"), spark, "rep_summary_detail", week)
     replace_partition(summary.where(F.col("level") == "header"), spark, "rep_summary_header", week)
     log_run(spark, "weekly_key_account_fact", run_id, f"week {s} to {e}")
