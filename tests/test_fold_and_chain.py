@@ -118,3 +118,13 @@ def test_week_uplift_worked_example(spark):
     r = R.week_uplift_of(df, "W4", pct).first()
     assert (r.qty_before_uplift, r.order_qty) == (70, 80)
     assert R.week_uplift_of(df, "W2", pct).first().order_qty == 70
+
+
+def test_week_uplift_job_raises_in_week_five(spark):
+    base = data_dir("sf0.01")
+    rows = R.week_uplift(spark, base).collect()
+    assert rows and all(r.week_label == "W5" for r in rows)
+    for r in rows:
+        pct = {"A": 15, "B": 10, "C": 5}.get(r.sku_class, 0)
+        assert r.uplift_pct == pct
+        assert r.order_qty == r.qty_before_uplift + (r.qty_before_uplift * pct) // 100

@@ -22,6 +22,7 @@ CASES = [
     (M.geo_hierarchy_resolve, M.GEO_HIERARCHY_RESOLVE_SQL),
     (M.line_code_fix, M.LINE_CODE_FIX_SQL),
     (M.pending_repricing, M.PENDING_REPRICING_SQL),
+    (M.latest_retailer_attribute, M.LATEST_RETAILER_ATTRIBUTE_SQL),
 ]
 
 

@@ -187,3 +187,49 @@ SELECT line_id, sku, rate, CAST(rule AS INTEGER) AS rule,
                       WHEN 3 THEN round(rate * 1.05, 2) ELSE rate END AS DECIMAL(18,2)) AS new_rate
 FROM j
 """
+
+
+def retailer_attribute_history(retailers: DataFrame, attributes: list[str]) -> DataFrame:
+    """Dated attribute rows ``(dist_code, retailer_code, retailer_id, name, value, created_at)``.
+
+    Each retailer master row states its text attributes as of its
+    ``created_at``; unpivoting them gives one dated value per attribute.
+    """
+    long = retailers.select(norm("dist_code").alias("dist_code"), norm("retailer_code").alias("retailer_code"),
+                            "retailer_id", "created_at", *attributes)
+    return long.unpivot(["dist_code", "retailer_code", "retailer_id", "created_at"], attributes, "name", "value")
+
+
+def latest_attribute_yes(history: DataFrame, name: str, distributors: DataFrame) -> DataFrame:
+    """Retailers whose latest value of attribute ``name`` reads yes, with region and zone.
+
+    The latest value is picked first (every row at the greatest
+    ``created_at`` of a retailer, ties kept) and only then filtered, so an
+    older yes does not count once a later row says otherwise.
+    """
+    from tradeflow.functions.codes import is_yes
+    from tradeflow.operators.latest import latest_per_key
+    h = history.where(F.col("name") == name)
+    latest = latest_per_key(h, ["dist_code", "retailer_code"], "created_at").where(is_yes("value"))
+    geo = distributors.groupBy(norm("dist_code").alias("dist_code")).agg(
+        F.min("region_code").alias("region_code"), F.min("zone_code").alias("zone_code"))
+    return latest.join(geo, "dist_code").select("retailer_id", "dist_code", "retailer_code", "name", "value",
+                                                "created_at", "region_code", "zone_code")
+
+
+def latest_retailer_attribute(spark: SparkSession, base: str, name: str = "key_account") -> DataFrame:
+    """Retailers whose latest ``name`` flag is yes, with their distributor's region and zone."""
+    history = retailer_attribute_history(load(spark, base, "retailers"), RETAILER_FLAGS)
+    return latest_attribute_yes(history, name, load(spark, base, "distributors"))
+
+
+LATEST_RETAILER_ATTRIBUTE_SQL = """
+WITH h AS (SELECT upper(trim(dist_code)) AS dist_code, upper(trim(retailer_code)) AS retailer_code, retailer_id,
+                  created_at, 'key_account' AS name, key_account AS value FROM retailers),
+l AS (SELECT * FROM h WHERE created_at = (SELECT max(created_at) FROM h h2
+                                          WHERE h2.dist_code = h.dist_code AND h2.retailer_code = h.retailer_code)),
+g AS (SELECT upper(trim(dist_code)) AS dc, min(region_code) AS region_code, min(zone_code) AS zone_code
+      FROM distributors GROUP BY 1)
+SELECT l.retailer_id, l.dist_code, l.retailer_code, l.name, l.value, l.created_at, g.region_code, g.zone_code
+FROM l JOIN g ON g.dc = l.dist_code WHERE upper(trim(l.value)) = 'Y'
+"""
