@@ -78,3 +78,47 @@ def log_run(spark: SparkSession, job: str, run_id: str, detail: str = "") -> Non
 def read_runs(spark: SparkSession, job: str) -> DataFrame:
     """Run log entries of a job."""
     return spark.read.parquet(table_dir(spark, "run_log")).where(F.col("job") == job)
+
+
+def create_table_as(df: DataFrame, spark: SparkSession, name: str, if_exists: str = "error",
+                    schema_only: bool = False) -> DataFrame:
+    """Create table ``name`` from a query, re-runnably.
+
+    ``if_exists`` is ``error``, ``skip`` (keep the existing table) or
+    ``replace`` (write a new current version).  ``schema_only`` creates an
+    empty table with the query's columns.  Returns the table as stored.
+    """
+    path = os.path.join(table_dir(spark, name), "current")
+    exists = os.path.exists(path) if "://" not in path else False
+    if exists and if_exists == "error":
+        raise FileExistsError(f"table {name} exists")
+    if exists and if_exists == "skip":
+        return spark.read.parquet(path)
+    data = df.limit(0) if schema_only else df
+    if exists:
+        _, back = write_version(data, spark, name)
+        return back
+    data.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def align_to(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
+    """Rows of ``df`` shaped as ``schema``: columns by name, missing ones from ``defaults`` or NULL."""
+    defaults = defaults or {}
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    extra = set(df.columns) - {f.name for f in schema.fields}
+    if extra:
+        raise ValueError(f"columns not in the target: {sorted(extra)}")
+    return df.select(*cols)
+
+
+def insert_into(df: DataFrame, spark: SparkSession, name: str, defaults: dict | None = None) -> None:
+    """Append rows to an existing table, matching columns by name; omitted columns take defaults or NULL."""
+    path = table_dir(spark, name)
+    target = spark.read.parquet(path)
+    align_to(df, target.schema, defaults).write.mode("append").parquet(path)
