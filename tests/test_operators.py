@@ -172,6 +172,18 @@ def test_asof_join_at_or_before(spark):
     assert rows(out, "k", "t", "v") == srt([("p", 1, None), ("p", 5, 20), ("p", 10, 100), ("q", 3, None)])
 
 
+def test_bucketed_asof_equals_plain_asof(spark):
+    import random
+    rnd = random.Random(5)
+    left = [(rnd.choice("pq"), rnd.randint(0, 400)) for _ in range(300)]
+    right = {(rnd.choice("pqr"), rnd.randint(0, 400)) for _ in range(80)}
+    ldf = spark.createDataFrame(left, "k string, t int")
+    rdf = spark.createDataFrame([(k, t, t * 10) for k, t in right], "k string, ts int, v int")
+    plain = asof_join(ldf, rdf, ["k"], "t", "ts", ["v"])
+    bucketed = asof_join(ldf, rdf, ["k"], "t", "ts", ["v"], bucket=lambda c: F.floor(c / 37))
+    assert rows(plain, "k", "t", "v") == rows(bucketed, "k", "t", "v")
+
+
 def test_running_sums_equal_plain_window(spark):
     data = [("D", dt.date(2024, 8, d % 5 + 1), i, float(i % 7)) for d, i in enumerate(range(0, 4000, 3))]
     df = spark.createDataFrame(data, "dist string, day date, id long, v double")
@@ -208,3 +220,20 @@ def test_generated_rows_do_not_depend_on_partitioning(spark):
     a = rows(generate_rows(spark, 200, specs, seed=3, partitions=1), "id", "qty", "name", "cls")
     b = rows(generate_rows(spark, 200, specs, seed=3, partitions=9), "id", "qty", "name", "cls")
     assert a == b and all(1 <= r[1] <= 10 for r in a) and {r[0]: r[2] for r in a}[17] == "Product-17"
+
+
+def test_bucketed_ranks_equal_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from tradeflow.operators.bucketed_rank import ntile_of, ranks_desc
+    data = [("g" + str(i % 3), f"r{i:04d}", float((i * 37) % 50) * (1 if i % 5 else -1) if i % 11 else None)
+            for i in range(600)]
+    data += [("h", "x1", 5.0), ("h", "x2", 5.0), ("h", "x3", 1.0)]
+    df = spark.createDataFrame(data, "g string, k string, v double").where(F.col("v").isNotNull())
+    got = ranks_desc(df, ["g"], "v", "k").withColumn("q", ntile_of(F.col("row_no"), F.col("group_rows"), 4))
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    wr = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("k"))
+    want = df.select("g", "k", F.row_number().over(wr).alias("row_no"), F.rank().over(w).alias("rnk"),
+                     F.dense_rank().over(w).alias("dense_rnk"), F.ntile(4).over(wr).alias("q"))
+    assert rows(got, "g", "k", "row_no", "rnk", "dense_rnk", "q") == rows(want, "g", "k", "row_no", "rnk",
+                                                                          "dense_rnk", "q")

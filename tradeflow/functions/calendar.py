@@ -77,3 +77,8 @@ def to_timestamp(value) -> dt.datetime:
     if isinstance(value, dt.datetime):
         return value
     return dt.datetime.fromisoformat(str(value))
+
+
+def day_number(ts: Column) -> Column:
+    """Days since 2000-01-01 of a date or timestamp: a monotone day bucket."""
+    return F.datediff(F.to_date(ts), F.lit(dt.date(2000, 1, 1)))

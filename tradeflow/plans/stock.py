@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.calendar import end_of_day, to_timestamp
+from tradeflow.functions.calendar import day_number, end_of_day, to_timestamp
 from tradeflow.functions.codes import norm, round_half_away, total
 from tradeflow.operators.latest import latest_per_key, position_at
 from tradeflow.sources.tables import load
@@ -51,7 +51,8 @@ def pending_line_stock_asof(spark: SparkSession, base: str) -> DataFrame:
                          end_of_day(F.col("invoice_date")).alias("_cut"))
     inst = count_instants(load(spark, base, "stock_counts")).select(
         "dist_code", "sku", "counted_at", F.col("counted_at").alias("count_at"), F.col("qty").alias("stock_qty"))
-    out = asof_join(lines, inst, ["dist_code", "sku"], "_cut", "counted_at", ["count_at", "stock_qty"])
+    out = asof_join(lines, inst, ["dist_code", "sku"], "_cut", "counted_at", ["count_at", "stock_qty"],
+                    bucket=day_number)
     return out.select("line_id", "dist_code", "sku", "invoice_date", "count_at", "stock_qty")
 
 

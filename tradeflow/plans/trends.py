@@ -107,13 +107,15 @@ def retailer_values(spark: SparkSession, base: str, fiscal_year: str) -> DataFra
 
 
 def retailer_rank_in_distributor(spark: SparkSession, base: str, fiscal_year: str = "2024-2025") -> DataFrame:
-    """Row number, rank and dense rank of retailers by yearly value within a distributor."""
+    """Row number, rank and dense rank of retailers by yearly value within a distributor.
+
+    A large distributor's retailers are ranked in value buckets with
+    offsets (``operators.bucketed_rank``), never sorted in a single task.
+    """
+    from tradeflow.operators.bucketed_rank import ranks_desc
     v = retailer_values(spark, base, fiscal_year)
-    w = Window.partitionBy("dist_code").orderBy(F.col("value").desc())
-    wr = Window.partitionBy("dist_code").orderBy(F.col("value").desc(), F.col("retailer_code").asc())
-    return v.select("dist_code", "retailer_code", "value",
-                    F.row_number().over(wr).alias("row_no"), F.rank().over(w).alias("rnk"),
-                    F.dense_rank().over(w).alias("dense_rnk"))
+    return ranks_desc(v, ["dist_code"], "value", "retailer_code").select(
+        "dist_code", "retailer_code", "value", "row_no", "rnk", "dense_rnk")
 
 
 _RETAILER_VALUES_SQL = """
@@ -132,10 +134,16 @@ FROM v
 
 
 def retailer_value_quartile(spark: SparkSession, base: str, fiscal_year: str = "2024-2025") -> DataFrame:
-    """Deal each distributor's retailers into four near-equal value bands."""
+    """Deal each distributor's retailers into four near-equal value bands.
+
+    The band follows from the bucketed row number and the distributor's
+    retailer count, exactly as ``ntile(4)`` over the whole distributor.
+    """
+    from tradeflow.operators.bucketed_rank import ntile_of, ranks_desc
     v = retailer_values(spark, base, fiscal_year)
-    w = Window.partitionBy("dist_code").orderBy(F.col("value").desc(), F.col("retailer_code").asc())
-    return v.withColumn("quartile", F.ntile(4).over(w))
+    r = ranks_desc(v, ["dist_code"], "value", "retailer_code")
+    return r.select("dist_code", "retailer_code", "value",
+                    ntile_of(F.col("row_no"), F.col("group_rows"), 4).alias("quartile"))
 
 
 RETAILER_VALUE_QUARTILE_SQL = _RETAILER_VALUES_SQL + """
