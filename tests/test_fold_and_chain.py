@@ -128,3 +128,19 @@ def test_week_uplift_job_raises_in_week_five(spark):
         pct = {"A": 15, "B": 10, "C": 5}.get(r.sku_class, 0)
         assert r.uplift_pct == pct
         assert r.order_qty == r.qty_before_uplift + (r.qty_before_uplift * pct) // 100
+
+
+def test_reissued_orders_supersede_the_earlier_ones(spark):
+    base = data_dir("sf0.01")
+    first = R.order_supersede(spark, base).collect()
+    second = R.order_supersede(spark, base).collect()
+    runs = sorted({r.run_id for r in second})
+    latest = [r for r in second if r.run_id == runs[-1]]
+    assert latest and all(not r.cancelled for r in latest)
+    live = {}
+    for r in second:
+        if not r.cancelled:
+            live.setdefault((r.dist_code, r.order_day), []).append(r.order_id)
+    assert all(len(v) == 1 for v in live.values())
+    assert len(second) == len(first) + len(latest)
+    assert any(r.cancel_reason == "superseded" for r in second)

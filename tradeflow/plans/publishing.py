@@ -81,9 +81,9 @@ INVOICE_CLUSTERED_COPY_SQL = "SELECT * FROM invoice_lines"
 
 def read_mark(spark: SparkSession, source: str):
     """The stored extract mark of a source table, or None."""
-    import os
+    from tradeflow.sources.paths import exists
     path = sinks.table_dir(spark, "extract_marks")
-    if not os.path.exists(path) and "://" not in path:
+    if not exists(spark, path):
         return None
     m = (spark.read.parquet(path).where(F.col("source_table") == source)
          .orderBy(F.col("set_at").desc()).select("mark").first())
@@ -107,7 +107,7 @@ def incremental_extract(spark: SparkSession, base: str, source: str, target: str
     target are not appended again, so replays never repeat a line.  The mark
     moves to ``upper`` only after the append succeeded.  Returns the window.
     """
-    import os
+    from tradeflow.sources.paths import exists
     start = read_mark(spark, source) if mark is None else to_timestamp(mark)
     rows = load(spark, base, source).where(F.col("created_at") <= F.lit(to_timestamp(upper)))
     if start is not None:
@@ -115,7 +115,7 @@ def incremental_extract(spark: SparkSession, base: str, source: str, target: str
     window = distinct_lines(rows).checkpoint()
     path = sinks.table_dir(spark, target)
     new = window
-    if os.path.exists(path) or "://" in path:
+    if exists(spark, path):
         new = window.join(spark.read.parquet(path).select("line_id"), "line_id", "left_anti")
     new.write.mode("append").parquet(path)
     write_mark(spark, source, upper)

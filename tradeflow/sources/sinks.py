@@ -38,6 +38,14 @@ def write_version(df: DataFrame, spark: SparkSession, name: str, partition_by: l
     return path, spark.read.parquet(path)
 
 
+def latest_version(spark: SparkSession, name: str) -> DataFrame | None:
+    """The newest version of table ``name`` written by ``write_version``, or None."""
+    from tradeflow.sources.paths import list_dirs
+    root = table_dir(spark, name)
+    versions = [d for d in list_dirs(spark, root) if d.startswith("version_")]
+    return spark.read.parquet(os.path.join(root, versions[-1])) if versions else None
+
+
 def partition_path(root: str, values: dict) -> str:
     return os.path.join(root, *[f"{k}={v}" for k, v in values.items()])
 
@@ -88,8 +96,9 @@ def create_table_as(df: DataFrame, spark: SparkSession, name: str, if_exists: st
     ``replace`` (write a new current version).  ``schema_only`` creates an
     empty table with the query's columns.  Returns the table as stored.
     """
+    from tradeflow.sources.paths import exists as path_exists
     path = os.path.join(table_dir(spark, name), "current")
-    exists = os.path.exists(path) if "://" not in path else False
+    exists = path_exists(spark, path)
     if exists and if_exists == "error":
         raise FileExistsError(f"table {name} exists")
     if exists and if_exists == "skip":

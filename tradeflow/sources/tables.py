@@ -66,14 +66,13 @@ SCHEMAS: dict[str, T.StructType] = {
 INVOICE_COLUMNS = [f.name for f in SCHEMAS["invoice_lines"].fields]
 
 
-def table_path(base: str, name: str) -> str:
-    """Location of a table under ``base``: ``<name>.parquet`` or ``<name>``."""
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Location of a table under ``base``: ``<name>.parquet`` when present, else ``<name>``."""
+    from tradeflow.sources.paths import exists
     path = os.path.join(base, f"{name}.parquet")
-    if "://" in base or os.path.exists(path):
-        return path
-    return os.path.join(base, name)
+    return path if exists(spark, path) else os.path.join(base, name)
 
 
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one landed table."""
-    return spark.read.parquet(table_path(base, name))
+    return spark.read.parquet(table_path(spark, base, name))
