@@ -15,7 +15,12 @@ def build_session(master: str | None = None, app_name: str = "tradeflow",
     """Return a session with the settings the jobs assume.
 
     UTC session time (all timestamps are zone-less), adaptive execution with
-    partition coalescing and skew-join splitting, and no web UI.
+    partition coalescing and skew-join splitting, shuffle partitions sized by
+    bytes (AQE merges small ones and splits skewed ones around the advisory
+    size), scan splits of 256 MB, the RocksDB state store for streams whose
+    state grows with the data, and no web UI.  Set ``shuffle_partitions``
+    high enough for the largest stage (about input bytes / 200 MB); AQE
+    coalesces the rest.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +31,10 @@ def build_session(master: str | None = None, app_name: str = "tradeflow",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+               .config("spark.sql.files.maxPartitionBytes", "256m")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
