@@ -23,6 +23,8 @@ CASES = [
     (M.line_code_fix, M.LINE_CODE_FIX_SQL),
     (M.pending_repricing, M.PENDING_REPRICING_SQL),
     (M.latest_retailer_attribute, M.LATEST_RETAILER_ATTRIBUTE_SQL),
+    (Q.late_arrivals, Q.LATE_ARRIVALS_SQL),
+    (Q.unit_ratio_conflicts, Q.UNIT_RATIO_CONFLICTS_SQL),
 ]
 
 

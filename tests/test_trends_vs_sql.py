@@ -13,6 +13,8 @@ CASES = [
     (W.retailer_rank_in_distributor, W.RETAILER_RANK_IN_DISTRIBUTOR_SQL),
     (W.retailer_value_quartile, W.RETAILER_VALUE_QUARTILE_SQL),
     (W.sku_share_in_distributor, W.SKU_SHARE_IN_DISTRIBUTOR_SQL),
+    (W.weekly_distributor_sales, W.WEEKLY_DISTRIBUTOR_SALES_SQL),
+    (W.return_reason_summary, W.RETURN_REASON_SUMMARY_SQL),
     (U.sales_geo_rollup, U.SALES_GEO_ROLLUP_SQL),
     (U.sales_channel_cube, U.SALES_CHANNEL_CUBE_SQL),
     (U.sales_grouping_sets, U.SALES_GROUPING_SETS_SQL),

@@ -279,3 +279,54 @@ WHERE upper(trim(direct_account)) = 'Y' AND upper(trim(key_account)) = 'Y'
                   AND upper(trim(c.dist_code)) = upper(trim(r.dist_code))
                   AND upper(trim(c.account_code)) = upper(trim(r.retailer_code)))
 """
+
+
+def late_arrivals(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """Lines loaded more than ``days`` days after their document date, per feed and distributor.
+
+    Late lines are why extracts must select by load time: a period report
+    built from an earlier load misses them.  One row per source and
+    normalised distributor with late lines: their count (distinct line ids),
+    the greatest lag in days, and the earliest and latest late document date.
+    """
+    frames = {}
+    for src, t in FEEDS.items():
+        doc_date = _doc_cols(t)[1]
+        lag = F.datediff(F.to_date("created_at"), F.col(doc_date))
+        lines = (load(spark, base, t).where(lag > days)
+                 .select("line_id", norm("dist_code").alias("dist_code"), F.col(doc_date).alias("_d"),
+                         lag.alias("_lag")))
+        frames[src] = (distinct_lines(lines).groupBy("dist_code")
+                       .agg(F.count("*").alias("late_lines"), F.max("_lag").alias("max_lag_days"),
+                            F.min("_d").alias("first_doc_date"), F.max("_d").alias("last_doc_date")))
+    return union_tagged(frames)
+
+
+LATE_ARRIVALS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{src}' AS source, dist_code, count(*) AS late_lines, max(lag) AS max_lag_days,
+       min(d) AS first_doc_date, max(d) AS last_doc_date
+FROM (SELECT DISTINCT line_id, upper(trim(dist_code)) AS dist_code, {dcol} AS d,
+             CAST(datediff('day', {dcol}, CAST(created_at AS DATE)) AS INTEGER) AS lag
+      FROM {t} WHERE datediff('day', {dcol}, CAST(created_at AS DATE)) > 7) x GROUP BY dist_code"""
+    for src, t, dcol in [("sales", "invoice_lines", "invoice_date"), ("undelivered", "pending_lines", "invoice_date"),
+                         ("returns", "return_lines", "return_date")])
+
+
+def unit_ratio_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Unit ratio keys ``(sku, from_uom, to_uom)`` that carry more than one distinct ratio.
+
+    Conversions take the lowest ratio of a key; this lists the keys where
+    that choice matters, with the range of ratios and the row count.
+    """
+    r = load(spark, base, "unit_ratios")
+    g = (r.groupBy("sku", norm("from_uom").alias("from_uom"), norm("to_uom").alias("to_uom"))
+         .agg(F.count("*").alias("rows"), F.count_distinct("ratio").alias("ratios"),
+              F.min("ratio").alias("min_ratio"), F.max("ratio").alias("max_ratio")))
+    return g.where(F.col("ratios") > 1)
+
+
+UNIT_RATIO_CONFLICTS_SQL = """
+SELECT sku, upper(trim(from_uom)) AS from_uom, upper(trim(to_uom)) AS to_uom, count(*) AS rows,
+       count(DISTINCT ratio) AS ratios, min(ratio) AS min_ratio, max(ratio) AS max_ratio
+FROM unit_ratios GROUP BY 1, 2, 3 HAVING count(DISTINCT ratio) > 1
+"""

@@ -187,3 +187,57 @@ SELECT dist_code, sku, value, dist_total, skus, CAST(dist_total AS DOUBLE) / sku
        CASE WHEN dist_total <> 0 THEN CAST(value AS DOUBLE) / CAST(dist_total AS DOUBLE) END AS share
 FROM w
 """
+
+
+def weekly_distributor_sales(spark: SparkSession, base: str, fiscal_year: str = "2024-2025") -> DataFrame:
+    """Sales per distributor and business week (year, month, week label) of a business year."""
+    cal = period_days(load(spark, base, "fiscal_days"), fiscal_year=fiscal_year)
+    lines = distinct_lines(restrict_to_days(load(spark, base, "invoice_lines"), "invoice_date", cal)
+                           .select("line_id", "dist_code", "invoice_date", "qty", "gross_amount", "net_rate"))
+    wk = F.broadcast(cal.select(F.col("day").alias("_d"), "year", "month", F.upper(F.trim("week")).alias("week")))
+    j = lines.join(wk, lines["invoice_date"] == wk["_d"])
+    return (j.groupBy(norm("dist_code").alias("dist_code"), "year", "month", "week")
+            .agg(F.min("invoice_date").alias("first_day"), F.count("*").alias("lines"),
+                 F.sum("qty").cast("bigint").alias("qty"), total(F.sum("gross_amount")).alias("gross"),
+                 total(F.sum(F.col("net_rate") * F.col("qty"))).alias("net_value")))
+
+
+WEEKLY_DISTRIBUTOR_SALES_SQL = """
+WITH l AS (SELECT DISTINCT i.line_id, upper(trim(i.dist_code)) AS dist_code, i.invoice_date, i.qty, i.gross_amount,
+                  i.net_rate, f.year, f.month, upper(trim(f.week)) AS week
+           FROM invoice_lines i JOIN fiscal_days f ON f.day = i.invoice_date WHERE f.fiscal_year = '2024-2025')
+SELECT dist_code, year, month, week, min(invoice_date) AS first_day, count(*) AS lines,
+       CAST(sum(qty) AS BIGINT) AS qty, CAST(sum(gross_amount) AS DECIMAL(38,2)) AS gross,
+       CAST(sum(net_rate * qty) AS DECIMAL(38,2)) AS net_value
+FROM l GROUP BY 1, 2, 3, 4
+"""
+
+
+def return_reason_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Returned quantities per business month and normalised return reason.
+
+    Reasons are free text with mixed case and stray blanks; they are grouped
+    trimmed, with inner runs of blanks collapsed, and upper-cased (a missing
+    reason is its own group).  NULL quantities count as 0.
+    """
+    cal = load(spark, base, "fiscal_days")
+    from tradeflow.functions.calendar import with_business_month
+    r = distinct_lines(load(spark, base, "return_lines")
+                       .select("line_id", "return_date", "reason", "saleable_qty", "unsaleable_qty", "net_rate"))
+    r = with_business_month(r, "return_date", cal)
+    reason = F.upper(F.regexp_replace(F.trim("reason"), r"\s+", " "))
+    sq, uq = F.coalesce("saleable_qty", F.lit(0)), F.coalesce("unsaleable_qty", F.lit(0))
+    return (r.groupBy("year", "month", reason.alias("reason"))
+            .agg(F.count("*").alias("lines"), F.sum(sq).cast("bigint").alias("saleable_qty"),
+                 F.sum(uq).cast("bigint").alias("unsaleable_qty"),
+                 total(F.sum(F.col("net_rate") * (sq + uq))).alias("value")))
+
+
+RETURN_REASON_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT line_id, return_date, reason, saleable_qty, unsaleable_qty, net_rate FROM return_lines)
+SELECT f.year, f.month, upper(regexp_replace(trim(r.reason), '\\s+', ' ', 'g')) AS reason, count(*) AS lines,
+       CAST(sum(coalesce(saleable_qty, 0)) AS BIGINT) AS saleable_qty,
+       CAST(sum(coalesce(unsaleable_qty, 0)) AS BIGINT) AS unsaleable_qty,
+       CAST(sum(net_rate * (coalesce(saleable_qty, 0) + coalesce(unsaleable_qty, 0))) AS DECIMAL(38,2)) AS value
+FROM r JOIN fiscal_days f ON f.day = r.return_date GROUP BY 1, 2, 3
+"""
