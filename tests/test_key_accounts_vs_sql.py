@@ -1,4 +1,4 @@
-"""Weekly key-account flows and calendar reports against their reference SQL."""
+"""Weekly key-account flows and calendar reports against their SQL statements run by DuckDB."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Writing jobs: results read back equal the reference SQL, and rerun laws hold."""
+"""Writing jobs: results read back equal their SQL statements, and rerun laws hold."""
 
 import re
 

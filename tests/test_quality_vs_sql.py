@@ -1,4 +1,4 @@
-"""Quality checks and master-data jobs against their reference SQL."""
+"""Quality checks and master-data jobs against their SQL statements run by DuckDB."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Sales reports against their reference SQL, run by DuckDB on the same tables."""
+"""Sales reports against their SQL statements, run by DuckDB on the same tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Window and subtotal reports against their reference SQL."""
+"""Window and subtotal reports against their SQL statements run by DuckDB."""
 
 import pytest
 
