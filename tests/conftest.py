@@ -13,6 +13,10 @@ def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+# The small copy with NULLs, repeated rows and repeated keys is used when it sits beside the scales.
+SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[*]")

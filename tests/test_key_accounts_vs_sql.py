@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.conftest import SCALES, data_dir
 from tests.oracle import assert_same, duck
 from tradeflow.plans import calendar as C
 from tradeflow.plans import key_accounts as K
@@ -21,8 +22,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf_dir, job, sql):
+def test_job_matches_sql(spark, scale, job, sql):
+    sf_dir = data_dir(scale)
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
 
 
