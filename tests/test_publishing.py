@@ -45,15 +45,16 @@ def test_global_line_keys_are_unique_and_stable(spark, sf_dir):
 def test_incremental_extract_replay_adds_nothing(spark, sf_dir):
     import os
 
-    from tradeflow.sources.sinks import table_dir
+    from tradeflow.sources.sinks import for_source, table_dir
     first = P.invoice_incremental_extract(spark, sf_dir).count()
     again = P.invoice_incremental_extract(spark, sf_dir, mark="2024-09-30 00:00:00").count()
     assert again == 0 and first > 0
     P.invoice_incremental_extract(spark, sf_dir, mark="2024-05-01 00:00:00")
-    target = spark.read.parquet(table_dir(spark, "sale_line_curated"))
+    target = spark.read.parquet(table_dir(spark, for_source("sale_line_curated", sf_dir)))
     assert target.count() == target.select("line_id").distinct().count()
-    assert os.path.exists(table_dir(spark, "extract_marks"))
-    assert P.read_mark(spark, "invoice_lines").isoformat(sep=" ") == "2024-09-30 00:00:00"
+    marks = for_source("extract_marks", sf_dir)
+    assert os.path.exists(table_dir(spark, marks))
+    assert P.read_mark(spark, "invoice_lines", marks).isoformat(sep=" ") == "2024-09-30 00:00:00"
 
 
 def test_period_reload_twice_same_and_other_months_untouched(spark, sf_dir):

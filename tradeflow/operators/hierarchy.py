@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.session import work_root
+
 
 def walk_to_root(edges: DataFrame, node: str, parent: str, max_steps: int = 100) -> DataFrame:
     """``(node, root, depth, cyclic)`` for every node of ``edges``.
@@ -22,6 +24,7 @@ def walk_to_root(edges: DataFrame, node: str, parent: str, max_steps: int = 100)
     ``parent`` is NULL for a top node.  Walks longer than ``max_steps`` are
     reported as cyclic with NULL root and depth.
     """
+    work_root(edges.sparkSession)
     state = edges.select(F.col(node).alias("_n"),
                          F.coalesce(F.col(parent), F.col(node)).alias("_p"),
                          F.when(F.col(parent).isNull(), 0).otherwise(1).alias("_d"),

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.session import work_root
+
 
 def dense_ids(df: DataFrame, order: list[str], start: int, id_col: str = "id",
               partitions: int | None = None) -> tuple[DataFrame, int]:
@@ -23,6 +25,7 @@ def dense_ids(df: DataFrame, order: list[str], start: int, id_col: str = "id",
     ``order`` must make the order total (end it with a unique key).
     """
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())

@@ -79,10 +79,10 @@ def invoice_clustered_copy(spark: SparkSession, base: str, files: int | None = N
 INVOICE_CLUSTERED_COPY_SQL = "SELECT * FROM invoice_lines"
 
 
-def read_mark(spark: SparkSession, source: str):
+def read_mark(spark: SparkSession, source: str, marks: str = "extract_marks"):
     """The stored extract mark of a source table, or None."""
     from tradeflow.sources.paths import exists
-    path = sinks.table_dir(spark, "extract_marks")
+    path = sinks.table_dir(spark, marks)
     if not exists(spark, path):
         return None
     m = (spark.read.parquet(path).where(F.col("source_table") == source)
@@ -90,12 +90,12 @@ def read_mark(spark: SparkSession, source: str):
     return None if m is None else m["mark"]
 
 
-def write_mark(spark: SparkSession, source: str, mark) -> None:
+def write_mark(spark: SparkSession, source: str, mark, marks: str = "extract_marks") -> None:
     """Store a new mark for a source table (the latest row wins)."""
     import datetime as dt
     row = [(source, to_timestamp(mark), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     df = spark.createDataFrame(row, "source_table string, mark timestamp_ntz, set_at timestamp_ntz")
-    sinks.append(df, spark, "extract_marks")
+    sinks.append(df, spark, marks)
 
 
 def incremental_extract(spark: SparkSession, base: str, source: str, target: str, upper,
@@ -107,8 +107,12 @@ def incremental_extract(spark: SparkSession, base: str, source: str, target: str
     target are not appended again, so replays never repeat a line.  The mark
     moves to ``upper`` only after the append succeeded.  Returns the window.
     """
+    from tradeflow.session import work_root
     from tradeflow.sources.paths import exists
-    start = read_mark(spark, source) if mark is None else to_timestamp(mark)
+    work_root(spark)
+    marks = sinks.for_source("extract_marks", base)
+    target = sinks.for_source(target, base)
+    start = read_mark(spark, source, marks) if mark is None else to_timestamp(mark)
     rows = load(spark, base, source).where(F.col("created_at") <= F.lit(to_timestamp(upper)))
     if start is not None:
         rows = rows.where(F.col("created_at") > F.lit(start))
@@ -118,7 +122,7 @@ def incremental_extract(spark: SparkSession, base: str, source: str, target: str
     if exists(spark, path):
         new = window.join(spark.read.parquet(path).select("line_id"), "line_id", "left_anti")
     new.write.mode("append").parquet(path)
-    write_mark(spark, source, upper)
+    write_mark(spark, source, upper, marks)
     return window
 
 

@@ -210,7 +210,9 @@ def stock_change_set(spark: SparkSession, base: str, before_t=POSITION_CUTS[0],
     history table.  With ``forbid_delete`` the batch is refused, before
     anything is written, when it contains a deletion.
     """
+    from tradeflow.session import work_root
     from tradeflow.sources.sinks import append
+    work_root(spark)
     ch = stock_changes(load(spark, base, "stock_counts"), before_t, after_t).checkpoint()
     if forbid_delete and ch.where(F.col("op") == "D").limit(1).count() > 0:
         raise ValueError("change batch contains deletions and deletions are forbidden")
@@ -235,7 +237,9 @@ def stock_change_audit(spark: SparkSession, base: str, before_t=POSITION_CUTS[0]
                        after_t=POSITION_CUTS[1]) -> DataFrame:
     """One audit message per changed column and per inserted or deleted position, appended."""
     from tradeflow.operators.changes import column_audit
+    from tradeflow.session import work_root
     from tradeflow.sources.sinks import append
+    work_root(spark)
     ch = stock_changes(load(spark, base, "stock_counts"), before_t, after_t)
     fmt = {"qty": "CAST({} AS BIGINT)", "counted_at": "date_format({}, 'yyyy-MM-dd HH:mm:ss')"}
     audit = column_audit(ch, ["dist_code", "sku"], fmt,

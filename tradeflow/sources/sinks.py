@@ -22,6 +22,17 @@ from pyspark.sql import types as T
 from tradeflow.session import new_run_id, work_root
 
 
+def for_source(name: str, base: str) -> str:
+    """Name of a table that carries state between runs over one landing folder.
+
+    Tables such as extract targets, extract marks and order headers are read
+    back by later runs; tagging them with the landing folder keeps runs over
+    different data sets from sharing that state.
+    """
+    import hashlib
+    return f"{name}-{hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:10]}"
+
+
 def table_dir(spark: SparkSession, name: str) -> str:
     """Root folder of a curated table."""
     return os.path.join(work_root(spark), "tradeflow", "tables", name)
