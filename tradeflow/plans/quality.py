@@ -187,19 +187,25 @@ def check_line_rules(lines: DataFrame, rules: list[tuple[str, str]]) -> DataFram
 def invoice_line_rules(spark: SparkSession, base: str) -> DataFrame:
     """Check invoice lines against row rules; quarantine the failures.
 
-    Failing lines go to the quarantine table with their broken rules; the
-    other lines are written unchanged as the accepted version.  Returns the
-    quarantine read back.
+    One pass checks every distinct line and writes it, partitioned by
+    ``status``: the ``status=quarantine`` folder is the quarantine table
+    (lines with the rules they break), ``status=accepted`` holds the other
+    lines unchanged (with an empty ``failed`` list).  Returns the quarantine
+    read back.
     """
+    import os
+
     from tradeflow.session import new_run_id
-    from tradeflow.sources.sinks import write_version
+    from tradeflow.sources.sinks import table_dir
     checked = check_line_rules(distinct_lines(load(spark, base, "invoice_lines")), LINE_RULES)
-    run_id = new_run_id()
-    bad = checked.where(F.size("failed") > 0)
-    _, quarantine = write_version(bad, spark, "invoice_line_quarantine", run_id=run_id)
-    write_version(checked.where(F.size("failed") == 0).drop("failed"), spark, "invoice_line_accepted",
-                  run_id=run_id)
-    return quarantine.select("line_id", "failed")
+    status = F.when(F.size("failed") > 0, F.lit("quarantine")).otherwise(F.lit("accepted"))
+    path = os.path.join(table_dir(spark, "invoice_line_checks"), f"version_{new_run_id()}")
+    from tradeflow.sources.paths import exists
+    checked.withColumn("status", status).write.partitionBy("status").parquet(path)
+    folder = os.path.join(path, "status=quarantine")
+    if not exists(spark, folder):
+        return checked.select("line_id", "failed").where(F.lit(False))
+    return spark.read.parquet(folder).select("line_id", "failed")
 
 
 INVOICE_LINE_RULES_SQL = """
