@@ -79,19 +79,29 @@ def positions(counts: DataFrame, lower=None, upper=None) -> DataFrame:
     return position_at(c, ["dist_code", "sku"], "counted_at", "qty")
 
 
-def closing_stock_position(spark: SparkSession, base: str,
-                           as_of="2025-03-26 23:59:59.999999") -> DataFrame:
-    """Current stock per distributor and ordering product, rolled up from mapped products."""
-    from tradeflow.plans.replenishment import canonical_sku_map
-    c = load(spark, base, "stock_counts").where(F.col("counted_at") <= F.lit(to_timestamp(as_of)))
+def closing_stock_of(counts: DataFrame, order_map: DataFrame, as_of) -> DataFrame:
+    """Stock per distributor and ordering product at the latest count of each mapped product.
+
+    ``order_map`` holds ``(_map_sku, _order_sku)`` pairs (bounded by the
+    product list, so it is broadcast).
+    """
+    c = counts.where(F.col("counted_at") <= F.lit(to_timestamp(as_of)))
     c = c.select(norm("dist_code").alias("dist_code"), norm("sku").alias("sku"), "counted_at", "qty")
     pos = position_at(c, ["dist_code", "sku"], "counted_at", "qty")
-    m = F.broadcast(canonical_sku_map(load(spark, base, "sku_master")))
+    m = F.broadcast(order_map)
     j = pos.join(m, pos["sku"] == m["_map_sku"])
     return (j.groupBy("dist_code", F.col("_order_sku").alias("sku"))
             .agg(F.sum("qty").cast("bigint").alias("closing_qty")))
 
 
+def closing_stock_position(spark: SparkSession, base: str,
+                           as_of="2025-03-26 23:59:59.999999") -> DataFrame:
+    """Current stock per distributor and ordering product, rolled up from mapped products."""
+    from tradeflow.plans.replenishment import canonical_sku_map
+    return closing_stock_of(load(spark, base, "stock_counts"),
+                            canonical_sku_map(load(spark, base, "sku_master")), as_of)
+
+
 def stock_valuation(counts: DataFrame, sku_master: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     """Month-end closing stock per pair for every business month, valued at list and retailer price.
 

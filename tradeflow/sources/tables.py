@@ -1,9 +1,8 @@
 """Landed tables: names, declared schemas and loading.
 
 Tables are Parquet, one dataset per table under a base folder
-(``<base>/<name>.parquet``).  Declared schemas are used wherever a reader
-needs one up front (streams, landing checks); batch reads take the Parquet
-footer schema, which carries the same types.
+(``<base>/<name>.parquet`` or ``<base>/<name>/``).  Every landed table has a
+declared schema, used by batch and stream reads alike.
 """
 
 from __future__ import annotations
@@ -60,6 +59,29 @@ SCHEMAS: dict[str, T.StructType] = {
         ("direct_account", T.StringType()), ("account_active", T.StringType()),
         ("transferred", T.BooleanType()), ("rep_code", T.StringType()),
         ("created_at", T.TimestampNTZType())]),
+    "sku_master": _struct([
+        ("sku", T.StringType()), ("sku_name", T.StringType()), ("brand", T.StringType()),
+        ("sku_class", T.StringType()), ("parent_sku", T.StringType()), ("order_sku", T.StringType()),
+        ("order_uom", T.StringType()), ("sale_uom", T.StringType()), ("base_uom", T.StringType()),
+        ("multiplier", T.IntegerType()), ("pack_size", T.IntegerType()), ("list_price", MONEY),
+        ("retailer_price", MONEY), ("enabled", T.BooleanType()), ("active", T.BooleanType()),
+        ("deleted", T.BooleanType()), ("modified_at", T.TimestampNTZType())]),
+    "unit_ratios": _struct([
+        ("sku", T.StringType()), ("from_uom", T.StringType()), ("to_uom", T.StringType()), ("ratio", MONEY)]),
+    "fiscal_days": _struct([
+        ("day", T.DateType()), ("year", T.IntegerType()), ("month", T.IntegerType()), ("week", T.StringType()),
+        ("fiscal_year", T.StringType())]),
+    "distributors": _struct([
+        ("dist_code", T.StringType()), ("dist_name", T.StringType()), ("territory_code", T.IntegerType()),
+        ("zone_code", T.IntegerType()), ("region_code", T.IntegerType()), ("state_code", T.IntegerType()),
+        ("channel", T.StringType()), ("active", T.BooleanType()), ("enabled", T.BooleanType()),
+        ("order_days", T.StringType()), ("outstanding", MONEY), ("created_at", T.TimestampNTZType())]),
+    "demand_runs": _struct([
+        ("run_no", T.IntegerType()), ("dist_code", T.StringType()), ("sku", T.StringType()),
+        ("avg_daily", T.IntegerType())]),
+    "stock_overrides": _struct([
+        ("dist_code", T.StringType()), ("sku", T.StringType()), ("year", T.IntegerType()),
+        ("month", T.IntegerType()), ("target_qty", T.IntegerType()), ("safety_days", T.IntegerType())]),
 }
 
 # Columns of the invoice feed in stored order.
@@ -74,5 +96,12 @@ def table_path(spark: SparkSession, base: str, name: str) -> str:
 
 
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one landed table."""
-    return spark.read.parquet(table_path(spark, base, name))
+    """Read one landed table, with its declared schema when it has one.
+
+    A declared schema spares the footer read that schema inference needs
+    and pins the column types every job relies on.
+    """
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(spark, base, name))
