@@ -51,11 +51,14 @@ def _known_skus(sku_master: DataFrame) -> DataFrame:
 
 
 def indirect_sales(sales: DataFrame, retailers: DataFrame, sku_master: DataFrame,
-                   start, end) -> DataFrame:
-    """The ``IS`` flow for a date range: one fact line per distinct invoice line."""
+                   start, end, accounts: DataFrame | None = None) -> DataFrame:
+    """The ``IS`` flow for a date range: one fact line per distinct invoice line.
+
+    ``accounts`` may pass in a precomputed ``key_account_lists(retailers)``.
+    """
     lines = distinct_lines(sales.where(F.col("invoice_date").between(start, end)))
     lines = lines.join(_known_skus(sku_master), norm(lines["sku"]) == F.col("_sk"), "left_semi")
-    ka = key_account_lists(retailers)
+    ka = accounts if accounts is not None else key_account_lists(retailers)
     j = lines.join(ka, (norm(lines["dist_code"]) == ka["_dc"]) & (norm(lines["retailer_code"]) == ka["_rc"]))
     c = norm("confirm")
     confirm = (F.when((F.col("account_list") == "master") & (c == "C"), F.lit("Y"))
@@ -99,7 +102,7 @@ def direct_returns(bills, retailers, unit_ratios, start, end) -> DataFrame:
 
 
 def indirect_returns(returns: DataFrame, retailers: DataFrame, sku_master: DataFrame,
-                     start=None, end=None) -> DataFrame:
+                     start=None, end=None, accounts: DataFrame | None = None) -> DataFrame:
     """The ``IR`` flow: key-account returns as negative fact lines.
 
     Without ``start``/``end`` the caller has already restricted the period.
@@ -108,7 +111,7 @@ def indirect_returns(returns: DataFrame, retailers: DataFrame, sku_master: DataF
         returns = returns.where(F.col("return_date").between(start, end))
     r = distinct_lines(returns)
     r = r.join(_known_skus(sku_master), norm(r["sku"]) == F.col("_sk"), "left_semi")
-    ka = key_account_lists(retailers)
+    ka = accounts if accounts is not None else key_account_lists(retailers)
     j = r.join(ka, (norm(r["dist_code"]) == ka["_dc"]) & (norm(r["retailer_code"]) == ka["_rc"]))
     qty = -(F.coalesce("saleable_qty", F.lit(0)) + F.coalesce("unsaleable_qty", F.lit(0)))
     return j.select("line_id", "dist_code", norm("retailer_code").alias("retailer_code"), "return_ref",
@@ -320,11 +323,12 @@ def weekly_flows(spark: SparkSession, base: str, as_of) -> dict[str, DataFrame]:
     bills = load(spark, base, "company_invoices")
     ratios = load(spark, base, "unit_ratios")
     skus = load(spark, base, "sku_master")
+    accounts = key_account_lists(retailers)
     return {
-        "IS": indirect_sales(load(spark, base, "invoice_lines"), retailers, skus, s, e),
+        "IS": indirect_sales(load(spark, base, "invoice_lines"), retailers, skus, s, e, accounts),
         "DS": direct_sales(bills, retailers, ratios, s, e),
         "G2": direct_returns(bills, retailers, ratios, s, e),
-        "IR": indirect_returns(load(spark, base, "return_lines"), retailers, skus, s, e),
+        "IR": indirect_returns(load(spark, base, "return_lines"), retailers, skus, s, e, accounts),
     }
 
 
