@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.common import slices, stored, table
 
-TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d]+|[.!?\n%°$€£]")
+TOKEN = re.compile(r"\d[\d.,]*\d|\w+|[.!?\n%°$€£]")
 #: Words and signs that are taken for units next to a number.
 UNITS = frozenset("""% ° $ € £ mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres
 kilometer kilometers kilometre kilometres g kg mg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons
@@ -25,42 +25,91 @@ WINDOW = 8
 AT_ONCE = 2_000_000
 
 
+class Column:
+    """A list of numbers that grows, and an array of it that takes in only what is new."""
+
+    def __init__(self, kind: type):
+        self.new: list[int] = []
+        self.old = np.empty(0, kind)
+        self.append = self.new.append
+
+    def __len__(self) -> int:
+        return len(self.old) + len(self.new)
+
+    def array(self) -> np.ndarray:
+        if self.new:
+            self.old = np.concatenate([self.old, np.array(self.new, self.old.dtype)])
+            self.new.clear()
+        return self.old
+
+
 class Templates:
-    """Turns texts into template tokens; what is known of a word is kept for the next text."""
+    """Turns texts into template tokens.
+
+    Texts are cut at blanks; how a piece splits into tokens, and what each
+    token is, is worked out once and kept for the next text.
+    """
 
     def __init__(self) -> None:
         self.clear()
 
     def clear(self) -> None:
-        self.ids: dict[str, int] = {}
-        self.rows: list[tuple[int, int]] = []  # hash of the plain word; kind: 0 word, 1 capitalised, 2 number, 3 unit, 4 end
-
-    def _id(self, token: str) -> int:
-        kind = (4 if token in ".!?\n" else 2 if token[0].isdigit() else 3 if token.lower() in UNITS
-                else 1 if token[0].isupper() else 0)
-        self.ids[token] = len(self.rows)
-        self.rows.append((xxhash.xxh64_intdigest(token.lower()), kind))
-        return len(self.rows) - 1
-
-    def canonical(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
-        """Template hash and kind of each token, and the tokens; sentence ends are left out.
+        self.tokens: dict[str, int] = {}
+        self.pieces: dict[str, int] = {}
+        self.plain = Column(np.uint64)  # hash of each token in lower case
+        self.kinds = Column(np.int8)  # 0 word, 1 capitalised word, 2 number, 3 unit, 4 end of a sentence
+        self.parts = Column(np.int64)  # tokens of all known pieces, one piece after the other
+        self.ends = Column(np.int64)
+        self.ends.append(0)
+        self._learn(".")
+
+    def _learn(self, piece: str) -> int:
+        for token in TOKEN.findall(piece):
+            if token not in self.tokens:
+                self.tokens[token] = len(self.plain)
+                self.plain.append(xxhash.xxh64_intdigest(token.lower()))
+                self.kinds.append(4 if token in ".!?\n" else 2 if token[0].isdigit() else 3 if token.lower() in UNITS
+                                  else 1 if token[0].isupper() else 0)
+            self.parts.append(self.tokens[token])
+        self.pieces[piece] = len(self.ends) - 1
+        self.ends.append(len(self.parts))
+        return len(self.ends) - 2
+
+    def canonical(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Template hash, kind and token of all texts, one after the other, and where each text begins.
 
         Numbers, units beside a number and capitalised words within a sentence
-        (names) become placeholders of their type: kinds 2, 3 and 1.
+        (names) become placeholders of their type: kinds 2, 3 and 1.  Sentence
+        ends are left out.
         """
-        if len(self.rows) > 400_000:
+        if len(self.pieces) > 400_000:
             self.clear()
-        found, ids = [TOKEN.findall(t) for t in texts], self.ids
-        at = [np.array([ids[t] if t in ids else self._id(t) for t in tokens], np.int64) for tokens in found]
-        plain = np.array([r[0] for r in self.rows], np.uint64)
-        kinds = np.array([r[1] for r in self.rows], np.int8)
-        for tokens, i in zip(found, at):
-            code, kind = plain[i], kinds[i]
-            before, after = np.r_[np.int8(4), kind[:-1]][:len(kind)], np.r_[kind[1:], np.int8(4)][:len(kind)]
-            kind = np.where((kind == 1) & (before == 4) | (kind == 3) & (before != 2) & (after != 2), 0, kind)
-            code = np.where(kind > 0, kind.astype(np.uint64), code)
-            inner = np.flatnonzero(kind != 4)
-            yield code[inner], kind[inner], [tokens[k] for k in inner] if len(inner) < len(tokens) else tokens
+        known, pieces, sizes = self.pieces, [], []
+        for text in texts:
+            found = text.split(" ")
+            pieces += [known[p] if p in known else self._learn(p) for p in found]
+            pieces.append(0)  # a text ends its last sentence
+            sizes.append(len(found) + 1)
+        ends, at = self.ends.array(), np.array(pieces, np.int64)
+        length = ends[at + 1] - ends[at]
+        stop = np.cumsum(length)
+        token = self.parts.array()[np.arange(stop[-1] if len(stop) else 0)
+                                               + np.repeat(ends[at] - stop + length, length)]
+        kind = self.kinds.array()[token]
+        end = np.ones(1, np.int8) * 4
+        before, after = np.concatenate([end, kind[:-1]]), np.concatenate([kind[1:], end])
+        word = (kind == 1) & (before == 4) | (kind == 3) & (before != 2) & (after != 2)
+        kind = np.where(word, np.int8(0), kind)
+        inner = kind != 4
+        begins = np.concatenate([[0], np.cumsum(inner)])[np.concatenate([[0], stop[np.cumsum(sizes) - 1]])]
+        token, kind = token[inner], kind[inner]
+        return np.where(kind > 0, kind.astype(np.uint64), self.plain.array()[token]), kind, token, begins
+
+    def words(self, token: np.ndarray) -> list[str]:
+        names = getattr(self, "_names", [])
+        if len(names) != len(self.tokens):
+            names = self._names = list(self.tokens)
+        return [names[t].lower() for t in token.tolist()]
 
 
 def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
@@ -72,33 +121,49 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def slots(kind: np.ndarray, tokens: list[str], start: int, size: int) -> list[str]:
-    """The values in a window's placeholders, in order."""
-    return [tokens[k].lower() for k in range(start, start + size) if kind[k]]
+HITS = "id bigint, size int, hash bigint, at int, slots array<string>"
 
 
-HITS = "id bigint, size int, hash bigint, at int, slots array<string>"
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string())]
+    return pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 5, kinds)],
+                           names=["id", "size", "hash", "at", "slots"])
+
+
+def _item_windows(least_words: int):
+    """All windows of each benchmark item; an item shorter than WINDOW is one window."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates = Templates()
+        for part in slices(batches):
+            out = []
+            for item, text in zip(part["id"], part["text"]):
+                codes, kind, token, _ = templates.canonical([text])
+                size = min(WINDOW, len(codes))
+                hashes = window_hashes(codes, size).view(np.int64).tolist() if size else []
+                out += [(item, size, h, i, templates.words(token[i:i + size][kind[i:i + size] > 0]))
+                        for i, h in enumerate(hashes) if (kind[i:i + size] == 0).sum() >= least_words]
+            yield _rows(out)
+
+    return run
 
 
-def _windows(column: str, sizes: dict[int, np.ndarray | None], least_words: int):
-    """Windows of each text; for a size with known hashes, only those.  Size 0: WINDOW, or the whole of a shorter text."""
+def _known_windows(known: dict[int, np.ndarray]):
+    """The windows of each document whose hash is known; ``known`` has the sorted hashes for each size."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
-        for part in slices(batches, 512):
+        for part in slices(batches, 128):
+            codes, kind, token, begins = templates.canonical([t or "" for t in part["text"]])
             out = []
-            for key, (codes, kind, tokens) in zip(part[column], templates.canonical([t or "" for t in part["text"]])):
-                for size, known in sizes.items():
-                    size = size or min(WINDOW, len(codes))
-                    hashes = window_hashes(codes, size) if size else codes[:0]
-                    at = range(len(hashes))
-                    if known is not None:
-                        near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                        at = np.flatnonzero(known[near] == hashes).tolist()
-                    out += [(key, size, int(hashes[i].astype(np.int64)), i, slots(kind, tokens, i, size))
-                            for i in at if (kind[i:i + size] == 0).sum() >= least_words]
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string())]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 5, kinds)],
-                                  names=["id", "size", "hash", "at", "slots"])
+            for size, wanted in known.items():
+                hashes = window_hashes(codes, size)
+                near = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+                at = np.flatnonzero(wanted[near] == hashes)
+                doc = np.searchsorted(begins, at, side="right") - 1
+                inside = at + size <= begins[doc + 1]
+                out += [(part["doc_id"][d], size, h, i - begins[d], templates.words(token[i:i + size][kind[i:i + size] > 0]))
+                        for d, h, i in zip(doc[inside].tolist(), hashes[at[inside]].view(np.int64).tolist(),
+                                           at[inside].tolist())]
+            yield _rows(out)
 
     return run
 
@@ -121,7 +186,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     fixed size, so a benchmark of any size is searched whole.
     """
     items = stored(benchmark.where("text IS NOT NULL").selectExpr("CAST(item_id AS bigint) AS id", "text")
-                   .mapInArrow(_windows("id", {0: None}, least_words), HITS), "benchmark")
+                   .mapInArrow(_item_windows(least_words), HITS), "benchmark")
     blocks = max(1, -(-items.count() // AT_ONCE))
     source, hits = docs.select("doc_id", "text"), None
     for block in range(blocks):
@@ -129,7 +194,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
         for r in items.where(F.pmod("hash", F.lit(blocks)) == block).select("size", "hash").distinct().collect():
             sizes.setdefault(r["size"], []).append(r["hash"])
         known = {n: np.sort(np.array(h, np.int64).view(np.uint64)) for n, h in sizes.items()}
-        found = source.mapInArrow(_windows("doc_id", known, least_words), HITS)
+        found = source.mapInArrow(_known_windows(known), HITS)
         hits = found if hits is None else hits.unionAll(found)
     ours = items.selectExpr("id AS item_id", "size", "hash", "at AS item_at", "slots AS item_slots")
     of_item = items.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("windows"))

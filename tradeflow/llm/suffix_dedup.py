@@ -80,11 +80,13 @@ class Anchors:
         second = (window * MULTIPLIERS).sum(1, dtype=np.uint32)
         names, hashes = (grams[places].astype(np.int64) << 32) | second, grams[places]
         alike = hashes[1:] == hashes[:-1]
-        turns = np.flatnonzero((least[1:] != least[:-1]) | (inside[1:] != inside[:-1])) + 1
+        turns = np.ones(len(least), bool)
+        turns[1:] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
         # Different grams may share a hash; then a string has the first of them.
         clash = np.flatnonzero(alike & (names[1:] != names[:-1]))
-        edges = np.unique(np.concatenate([[0], turns, begin, places[clash] + 1]))
-        edges = edges[edges < len(least)]
+        for more in (begin, places[clash] + 1):
+            turns[more[more < len(least)]] = True
+        edges = np.flatnonzero(turns)
         stop = np.concatenate([edges[1:], [len(least)]])
         start, stop = edges[inside[edges]], stop[inside[edges]]
         at = np.searchsorted(places, start)
