@@ -117,10 +117,10 @@ def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, keep_ids: bool
     unsigned 32-bit integers.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen, encode = TaskContext.get().partitionId(), Counter(), encoder(tokenizer).encode
+        task, seen, words = TaskContext.get().partitionId(), Counter(), encoder(tokenizer)
         for part in slices(batches, 512):
             out = []
-            for doc_id, ids in zip(part["doc_id"], encode(part["text"])):
+            for doc_id, ids in zip(part["doc_id"], words.encode(part["text"])):
                 ids += SEPARATOR.to_bytes(4, "little")
                 total = len(ids) // 4
                 for start in range(0, total, window):
@@ -130,6 +130,7 @@ def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, keep_ids: bool
                                 *([piece] if keep_ids else [])))
                     seen[room] += 1
             yield pa.record_batch([pa.array(c) for c in zip(*out)], names=names)
+        words.trim()
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "room", "task", "nth"] + ["ids"] * keep_ids
     kinds = ["bigint"] * 8 + ["binary"] * keep_ids

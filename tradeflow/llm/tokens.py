@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -10,7 +11,9 @@ from tokenizers import Tokenizer
 #: Control characters that str.split takes for white space but the tokenizers do not.
 CONTROL = re.compile(r"[\x1c-\x1f]")
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-MOST_WORDS = 600_000
+MOST_WORDS = 500_000
+#: Words that stay when a task ends or the limit is passed: the first ones met, which are the most frequent.
+KEPT_WORDS = 60_000
 
 
 class WordEncoder:
@@ -34,9 +37,10 @@ class WordEncoder:
     @staticmethod
     def _core(word: str) -> tuple[str, str]:
         """The plain word to encode, and its closing mark."""
-        mark = word[-1] if len(word) > 1 and word[-1] in ",." and word[-2].isalpha() else ""
+        mark = word[-1] if len(word) > 1 and word[-1] in ",." and word[:-1].lower()[-1].isalpha() else ""
         bare = word[:-1] if mark else word
-        return (bare.lower() if bare.isascii() or bare.isalpha() and "Σ" not in bare else bare), mark
+        low = bare.lower()
+        return (low if low.isascii() or low.isalpha() and "Σ" not in bare else bare), mark
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, plain ones together: such a word is one run of letters, closed by an end-of-word token."""
@@ -52,12 +56,17 @@ class WordEncoder:
             if word not in self.known:
                 self.known[word] = self._encode(word)
 
+    def trim(self) -> None:
+        """Forget rare words, so that an idle worker holds little memory."""
+        self.known = dict(islice(self.known.items(), KEPT_WORDS))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [SPACE.split(t) if CONTROL.search(t) else t.split() for t in texts]
         known = self.known
         if len(known) > MOST_WORDS:
-            known.clear()
+            self.trim()
+            known = self.known
         new = {w for words in split for w in words if w not in known}
         if new:
             parts = {w: self._core(w) for w in new if w}
