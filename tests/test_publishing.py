@@ -1,5 +1,6 @@
 """Writing jobs: results read back equal their SQL statements, and rerun laws hold."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -7,6 +8,10 @@ import pytest
 from tests.conftest import SCALES, data_dir
 from tests.oracle import assert_same, duck
 from tradeflow.plans import publishing as P
+from tradeflow.plans import stock
+from tradeflow.session import new_run_id
+from tradeflow.sources import sinks
+from tradeflow.sources.tables import SCHEMAS
 
 CASES = [
     (P.invoice_line_dedup, P.INVOICE_LINE_DEDUP_SQL),
@@ -50,7 +55,7 @@ def test_incremental_extract_replay_adds_nothing(spark, sf_dir):
     again = P.invoice_incremental_extract(spark, sf_dir, mark="2024-09-30 00:00:00").count()
     assert again == 0 and first > 0
     P.invoice_incremental_extract(spark, sf_dir, mark="2024-05-01 00:00:00")
-    target = spark.read.parquet(table_dir(spark, for_source("sale_line_curated", sf_dir)))
+    target = spark.read.parquet(table_dir(spark, sinks.for_source("sale_line_curated", sf_dir)))
     assert target.count() == target.select("line_id").distinct().count()
     marks = for_source("extract_marks", sf_dir)
     assert os.path.exists(table_dir(spark, marks))
@@ -64,7 +69,7 @@ def test_period_reload_twice_same_and_other_months_untouched(spark, sf_dir):
     c = sorted(map(tuple, P.period_reload(spark, sf_dir, 2024, 8).collect()))
     assert b == c
     from tradeflow.sources.sinks import table_dir
-    july = spark.read.parquet(table_dir(spark, "daily_sales")).where("year = 2024 AND month = 7")
+    july = spark.read.parquet(table_dir(spark, sinks.for_source("daily_sales", sf_dir))).where("year = 2024 AND month = 7")
     assert sorted(map(tuple, july.select("year", "month", "invoice_date", "dist_code", "sku", "qty", "value",
                                          "lines").collect())) == a
 
@@ -72,3 +77,38 @@ def test_period_reload_twice_same_and_other_months_untouched(spark, sf_dir):
 def test_publish_refuses_two_sources_for_one_name(spark, sf_dir):
     with pytest.raises(ValueError):
         P.publish_tables(spark, sf_dir, {"invoice_lines": "sale_line", "pending_lines": "sale_line"})
+
+
+def test_create_replace_skip_insert(spark):
+    name = f"table-{new_run_id()}"
+    one, two = (spark.createDataFrame([(i, "x")], "id int, tag string") for i in (1, 2))
+    sinks.create_table_as(one, spark, name)
+    with pytest.raises(FileExistsError):
+        sinks.create_table_as(two, spark, name)
+    sinks.create_table_as(two, spark, name, "replace")
+    assert [r.id for r in sinks.create_table_as(one, spark, name, "skip").collect()] == [2]
+    sinks.insert_into(one.select("id"), spark, name, {"tag": "new"})
+    assert sorted(map(tuple, sinks.latest_version(spark, name).collect())) == [(1, "new"), (2, "x")]
+
+
+def test_saved_state_is_found_from_any_working_directory(spark, monkeypatch, tmp_path):
+    before = sinks.for_source("marks", "file:///data/landing")
+    monkeypatch.chdir(tmp_path)
+    assert sinks.for_source("marks", "file:///data/landing") == before
+
+
+def test_reruns_leave_history_and_audit_unchanged(spark, sf_dir):
+    for job, name in ((stock.stock_change_set, "stock_position_history"), (stock.stock_change_audit, "stock_audit")):
+        sizes = []
+        for _ in range(2):
+            job(spark, sf_dir)
+            sizes.append(spark.read.parquet(sinks.table_dir(spark, sinks.for_source(name, sf_dir))).count())
+        assert sizes[0] == sizes[1] > 0
+
+
+def test_forbidden_deletions_refuse_the_batch(spark, tmp_path):
+    # made-up counts: the only position falls to zero between the two times
+    rows = [("D1", "S1", dt.datetime(2024, 6, 1), "B1", 5), ("D1", "S1", dt.datetime(2024, 7, 1), "B1", 0)]
+    spark.createDataFrame(rows, SCHEMAS["stock_counts"]).write.parquet(str(tmp_path / "stock_counts.parquet"))
+    with pytest.raises(ValueError, match="deletions"):
+        stock.stock_change_set(spark, str(tmp_path), forbid_delete=True)

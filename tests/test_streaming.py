@@ -1,5 +1,6 @@
 """Streaming jobs: equal to their batch twins, across micro-batches and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ import pandas as pd
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 from tradeflow.plans.stock import stock_request_fold
+from tradeflow.sources.tables import SCHEMAS
 from tradeflow.streaming import count_audit, ingest, stock_fold
 
 
@@ -81,3 +83,22 @@ def test_count_audit_any_arrival_order(spark):
 
 def test_count_audit_registered_job(spark, sf_dir):
     assert_same(count_audit.stream_count_audit(spark, sf_dir), duck(sf_dir), count_audit.STREAM_COUNT_AUDIT_SQL)
+
+
+def test_late_requests_are_decided_once(spark):
+    # made-up requests of one pair: line 3 arrives a batch late, line 1 arrives again
+    counts = spark.createDataFrame([("D1", "S1", dt.datetime(2000, 1, 1), "B1", 10)], SCHEMAS["stock_counts"])
+    work = tempfile.mkdtemp(prefix="fold-")
+    start = stock_fold.FOLD_START
+
+    def land(*lines):
+        rows = [{**dict.fromkeys(SCHEMAS["pending_lines"].names), "line_id": i, "dist_code": "D1", "sku": "S1", "qty": q,
+                 "created_at": dt.datetime(2090, 1, day)} for i, q, day in lines]
+        spark.createDataFrame(rows, SCHEMAS["pending_lines"]).coalesce(1).write.mode("append").parquet(
+            os.path.join(work, "land", "pending_lines"))
+        stock_fold.start_stock_fold(spark, os.path.join(work, "land"), counts, os.path.join(work, "s"), start).awaitTermination()
+        got = spark.read.parquet(os.path.join(work, "s", "decisions")).collect()
+        return sorted((r.line_id, r.accepted, r.stock_after) for r in got)
+
+    assert land((1, 4, 5), (2, 3, 6)) == [(1, True, 6), (2, True, 3)]
+    assert land((3, 2, 2), (1, 4, 5)) == [(1, True, 6), (2, True, 3), (3, True, 1)]

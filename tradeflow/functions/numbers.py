@@ -15,8 +15,7 @@ from tradeflow.functions.codes import _c
 
 def int_div(a, b) -> Column:
     """Integer division truncating toward zero; dividing by zero raises (ANSI mode)."""
-    x, y = _c(a).cast("long"), _c(b).cast("long")
-    return ((x - x % y) / y).cast("long")
+    return F.call_function("div", _c(a).cast("long"), _c(b).cast("long"))
 
 
 def int_mod(a, b) -> Column:

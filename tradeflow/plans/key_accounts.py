@@ -350,10 +350,10 @@ def control_totals_of(flows: dict[str, DataFrame]) -> DataFrame:
 
 def control_totals(spark: SparkSession, base: str, as_of="2024-08-14") -> DataFrame:
     """Control totals of the weekly fact, written to the week's control table."""
-    from tradeflow.sources.sinks import replace_partition
+    from tradeflow.sources.sinks import for_source, replace_partition
     s, _ = _week(as_of)
     ct = control_totals_of(weekly_flows(spark, base, as_of))
-    back = replace_partition(ct, spark, "weekly_control_totals", {"week_start": s.isoformat()})
+    back = replace_partition(ct, spark, for_source("weekly_control_totals", base), {"week_start": s.isoformat()})
     return back.select("dist_code", "confirm", "flow", "lines", "total")
 
 
@@ -389,14 +389,14 @@ def rep_summary_of(is_flow: DataFrame, retailers: DataFrame) -> DataFrame:
 
 def rep_summary(spark: SparkSession, base: str, as_of="2024-08-14") -> DataFrame:
     """Representative summary of the week, written as detail and header tables."""
-    from tradeflow.sources.sinks import replace_partition
+    from tradeflow.sources.sinks import for_source, replace_partition
     s, e = _week(as_of)
     retailers = load(spark, base, "retailers")
     is_flow = indirect_sales(load(spark, base, "invoice_lines"), retailers, load(spark, base, "sku_master"), s, e)
     summary = rep_summary_of(is_flow, retailers)
     week = {"week_start": s.isoformat()}
-    detail = replace_partition(summary.where(F.col("level") == "detail"), spark, "rep_summary_detail", week)
-    header = replace_partition(summary.where(F.col("level") == "header"), spark, "rep_summary_header", week)
+    detail = replace_partition(summary.where(F.col("level") == "detail"), spark, for_source("rep_summary_detail", base), week)
+    header = replace_partition(summary.where(F.col("level") == "header"), spark, for_source("rep_summary_header", base), week)
     cols = ["level", "rep_code", "dist_code", "lines", "qty", "value"]
     return detail.select(*cols).unionByName(header.select(*cols))
 
@@ -451,16 +451,16 @@ def weekly_key_account_fact(spark: SparkSession, base: str, as_of="2024-08-14")
     Returns the fact partition read back.
     """
     from tradeflow.session import new_run_id
-    from tradeflow.sources.sinks import log_run, replace_partition
+    from tradeflow.sources.sinks import for_source, log_run, replace_partition
     s, e = _week(as_of)
     run_id = new_run_id()
     week = {"week_start": s.isoformat()}
     fact = replace_partition(weekly_fact_of(weekly_flows(spark, base, as_of)), spark,
-                             "weekly_key_account_fact", week)
-    replace_partition(control_totals_from_fact(fact), spark, "weekly_control_totals", week)
+                             for_source("weekly_key_account_fact", base), week)
+    replace_partition(control_totals_from_fact(fact), spark, for_source("weekly_control_totals", base), week)
     summary = rep_summary_of(fact.where(F.col("flow") == "IS"), load(spark, base, "retailers"))
-    replace_partition(summary.where(F.col("level") == "detail"), spark, "rep_summary_detail", week)
-    replace_partition(summary.where(F.col("level") == "header"), spark, "rep_summary_header", week)
+    replace_partition(summary.where(F.col("level") == "detail"), spark, for_source("rep_summary_detail", base), week)
+    replace_partition(summary.where(F.col("level") == "header"), spark, for_source("rep_summary_header", base), week)
     log_run(spark, "weekly_key_account_fact", run_id, f"week {s} to {e}")
     return fact.select(*FACT_COLUMNS)
 

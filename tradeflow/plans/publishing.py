@@ -156,7 +156,8 @@ def period_reload(spark: SparkSession, base: str, year: int = 2024, month: int =
     """
     cal = load(spark, base, "fiscal_days")
     sales = restrict_to_days(load(spark, base, "invoice_lines"), "invoice_date", period_days(cal, year, month))
-    back = sinks.replace_partition(daily_sales_of(sales), spark, "daily_sales", {"year": year, "month": month})
+    back = sinks.replace_partition(daily_sales_of(sales), spark, sinks.for_source("daily_sales", base),
+                                   {"year": year, "month": month})
     sinks.log_run(spark, "period_reload", new_run_id(), f"{year}-{month:02d}")
     return back.select(F.lit(year).alias("year"), F.lit(month).alias("month"), "invoice_date", "dist_code", "sku",
                        "qty", "value", "lines")
@@ -202,7 +203,7 @@ def retailer_snapshot(spark: SparkSession, base: str, version: int = 20240814) -
     the snapshot differ from the source.
     """
     src = load(spark, base, "retailers")
-    back = sinks.replace_partition(src, spark, "retailer_snapshot", {"snapshot_version": version})
+    back = sinks.replace_partition(src, spark, sinks.for_source("retailer_snapshot", base), {"snapshot_version": version})
     prof = [F.count("*").alias("n"), F.min("created_at").alias("lo"), F.max("created_at").alias("hi")]
     a, b = src.agg(*prof).first(), back.agg(*prof).first()
     if tuple(a) != tuple(b):

@@ -336,3 +336,11 @@ SELECT sku, upper(trim(from_uom)) AS from_uom, upper(trim(to_uom)) AS to_uom, co
        count(DISTINCT ratio) AS ratios, min(ratio) AS min_ratio, max(ratio) AS max_ratio
 FROM unit_ratios GROUP BY 1, 2, 3 HAVING count(DISTINCT ratio) > 1
 """
+
+
+def invoice_request_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned invoice requests, each with its first failing validation code or 0."""
+    from tradeflow.operators.constraints import validate_requests
+    names = {"address_1": "addr1", "address_2": "addr2", "postal_code": "zip"}
+    checked = validate_requests(load(spark, base, "invoice_requests").withColumnsRenamed(names))
+    return checked.withColumnsRenamed({v: k for k, v in names.items()})

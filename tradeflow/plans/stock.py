@@ -8,6 +8,8 @@ and positions are aggregates (combined map-side), never whole-pair windows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,13 +175,42 @@ def stock_position_merge(spark: SparkSession, base: str, cut=POSITION_CUTS[0], u
     from tradeflow.sources.sinks import write_version
     counts = load(spark, base, "stock_counts")
     run_id = new_run_id()
-    _, target = write_version(positions(counts, upper=cut), spark, "stock_position", run_id=f"{run_id}-base")
+    _, target = write_version(positions(counts, upper=cut), spark, "stock_position_before", run_id=run_id)
     source = positions(counts, lower=cut, upper=upper)
     merged = merge_upsert(target, source, ["dist_code", "sku"], ["counted_at", "qty"])
     _, back = write_version(merged, spark, "stock_position", run_id=run_id)
     return back.select("dist_code", "sku", "counted_at", "qty", "action")
 
 
+def uploaded_stock_of(uploads: DataFrame, unit_ratios: DataFrame, order_map: DataFrame) -> DataFrame:
+    """Closing and in-transit pieces per distributor and ordering product, from uploads no order has used.
+
+    One upload counts per distributor and product: one in pieces before other
+    units, then the latest, then the highest id.  Units without a ratio to
+    pieces count as nothing.  Ratios and the ordering map are fixed in size.
+    """
+    uom = F.upper(F.trim("uom"))
+    key = F.struct(F.coalesce(uom == "PC", F.lit(False)).alias("pieces"), "uploaded_at", "upload_id")
+    best = (uploads.where(F.upper(F.trim("processed")) == "N")
+            .groupBy(norm("dist_code").alias("dist_code"), norm("sku").alias("_sku"))
+            .agg(F.max_by(F.struct(uom.alias("uom"), "closing_qty", "transit_qty"), key).alias("u"))
+            .select("dist_code", "_sku", "u.*"))
+    ratios = (unit_ratios.where(norm("to_uom") == "PC").groupBy(norm("sku").alias("_sku"), norm("from_uom").alias("uom"))
+              .agg(F.min("ratio").alias("ratio")))
+    ratio = F.when(F.col("uom") == "PC", F.lit(1)).otherwise(F.coalesce("ratio", F.lit(0)))
+    mapped = best.join(F.broadcast(ratios), ["_sku", "uom"], "left").join(
+        F.broadcast(order_map.withColumn("_sku", norm("_map_sku"))), "_sku")
+    return mapped.groupBy("dist_code", norm("_order_sku").alias("sku")).agg(
+        *(F.sum((F.coalesce(c, F.lit(0)) * ratio).cast("bigint")).alias(c) for c in ("closing_qty", "transit_qty")))
+
+
+def uploaded_stock_position(spark: SparkSession, base: str) -> DataFrame:
+    """Stock that distributors uploaded for their next order, in pieces per ordering product."""
+    from tradeflow.plans.replenishment import canonical_sku_map
+    return uploaded_stock_of(load(spark, base, "stock_uploads"), load(spark, base, "unit_ratios"),
+                             canonical_sku_map(load(spark, base, "sku_master")))
+
+
 _POSITION_SQL = """
 SELECT dc AS dist_code, sk AS sku, counted_at, q AS qty FROM (
   SELECT *, max(counted_at) OVER (PARTITION BY dc, sk) AS mx FROM (
@@ -212,24 +243,29 @@ def stock_changes(counts: DataFrame, before_t, after_t) -> DataFrame:
     return change_set(b, a, ["dist_code", "sku"], ["counted_at", "qty"])
 
 
+def _batch(before_t, after_t) -> dict[str, str]:
+    """Partition of one batch of changes: its as-of times, as digits."""
+    return {k: re.sub(r"\D", "", str(t)) for k, t in (("before", before_t), ("after", after_t))}
+
+
 def stock_change_set(spark: SparkSession, base: str, before_t=POSITION_CUTS[0], after_t=POSITION_CUTS[1],
                      forbid_delete: bool = False) -> DataFrame:
     """Stock position changes between two as-of times, with before and after images.
 
     Before-images of updated and deleted positions are appended to the
-    history table.  With ``forbid_delete`` the batch is refused, before
+    history table, in a partition of their own that a rerun replaces.
+    With ``forbid_delete`` the batch is refused, before
     anything is written, when it contains a deletion.
     """
     from tradeflow.session import work_root
-    from tradeflow.sources.sinks import append
+    from tradeflow.sources.sinks import for_source, replace_partition
     work_root(spark)
     ch = stock_changes(load(spark, base, "stock_counts"), before_t, after_t).checkpoint()
     if forbid_delete and ch.where(F.col("op") == "D").limit(1).count() > 0:
         raise ValueError("change batch contains deletions and deletions are forbidden")
     hist = ch.where(F.col("op").isin("U", "D")).select(
-        "dist_code", "sku", "op", F.col("before_counted_at").alias("counted_at"), F.col("before_qty").alias("qty"),
-        F.lit(str(after_t)).alias("as_of"))
-    append(hist, spark, "stock_position_history")
+        "dist_code", "sku", "op", F.col("before_counted_at").alias("counted_at"), F.col("before_qty").alias("qty"))
+    replace_partition(hist, spark, for_source("stock_position_history", base), _batch(before_t, after_t))
     return ch.select("dist_code", "sku", "op", "before_counted_at", "before_qty", "after_counted_at", "after_qty")
 
 
@@ -245,16 +281,16 @@ WHERE a.sku IS NULL OR b.sku IS NULL OR a.qty <> b.qty OR a.counted_at <> b.coun
 
 def stock_change_audit(spark: SparkSession, base: str, before_t=POSITION_CUTS[0],
                        after_t=POSITION_CUTS[1]) -> DataFrame:
-    """One audit message per changed column and per inserted or deleted position, appended."""
+    """One audit message per changed column and per inserted or deleted position, kept per batch."""
     from tradeflow.operators.changes import column_audit
     from tradeflow.session import work_root
-    from tradeflow.sources.sinks import append
+    from tradeflow.sources.sinks import for_source, replace_partition
     work_root(spark)
     ch = stock_changes(load(spark, base, "stock_counts"), before_t, after_t)
     fmt = {"qty": "CAST({} AS BIGINT)", "counted_at": "date_format({}, 'yyyy-MM-dd HH:mm:ss')"}
     audit = column_audit(ch, ["dist_code", "sku"], fmt,
                          F.concat(F.col("dist_code"), F.lit("/"), F.col("sku"))).checkpoint()
-    append(audit, spark, "stock_audit")
+    replace_partition(audit, spark, for_source("stock_audit", base), _batch(before_t, after_t))
     return audit
 
 

@@ -11,6 +11,12 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(path: str) -> str:
+    """The full URI of ``path``, the same from every working directory unless ``path`` itself is relative."""
+    fs, p = _fs_path(SparkSession.active(), path)
+    return fs.makeQualified(p).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

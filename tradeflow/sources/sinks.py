@@ -13,6 +13,7 @@ in ``tradeflow/tables/<name>``.  Rules every writer follows:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.session import new_run_id, work_root
+from tradeflow.sources.paths import list_dirs, qualified
 
 
 def for_source(name: str, base: str) -> str:
@@ -29,8 +31,7 @@ def for_source(name: str, base: str) -> str:
     back by later runs; tagging them with the landing folder keeps runs over
     different data sets from sharing that state.
     """
-    import hashlib
-    return f"{name}-{hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:10]}"
+    return f"{name}-{hashlib.sha1(qualified(base).encode()).hexdigest()[:10]}"
 
 
 def table_dir(spark: SparkSession, name: str) -> str:
@@ -49,12 +50,17 @@ def write_version(df: DataFrame, spark: SparkSession, name: str, partition_by: l
     return path, spark.read.parquet(path)
 
 
-def latest_version(spark: SparkSession, name: str) -> DataFrame | None:
-    """The newest version of table ``name`` written by ``write_version``, or None."""
-    from tradeflow.sources.paths import list_dirs
+def latest_path(spark: SparkSession, name: str) -> str | None:
+    """Folder of the newest version of table ``name``, or None."""
     root = table_dir(spark, name)
     versions = [d for d in list_dirs(spark, root) if d.startswith("version_")]
-    return spark.read.parquet(os.path.join(root, versions[-1])) if versions else None
+    return os.path.join(root, versions[-1]) if versions else None
+
+
+def latest_version(spark: SparkSession, name: str) -> DataFrame | None:
+    """The newest version of table ``name`` written by ``write_version``, or None."""
+    path = latest_path(spark, name)
+    return spark.read.parquet(path) if path else None
 
 
 def partition_path(root: str, values: dict) -> str:
@@ -107,19 +113,12 @@ def create_table_as(df: DataFrame, spark: SparkSession, name: str, if_exists: st
     ``replace`` (write a new current version).  ``schema_only`` creates an
     empty table with the query's columns.  Returns the table as stored.
     """
-    from tradeflow.sources.paths import exists as path_exists
-    path = os.path.join(table_dir(spark, name), "current")
-    exists = path_exists(spark, path)
-    if exists and if_exists == "error":
+    current = latest_version(spark, name)
+    if current is not None and if_exists == "error":
         raise FileExistsError(f"table {name} exists")
-    if exists and if_exists == "skip":
-        return spark.read.parquet(path)
-    data = df.limit(0) if schema_only else df
-    if exists:
-        _, back = write_version(data, spark, name)
-        return back
-    data.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    if current is not None and if_exists == "skip":
+        return current
+    return write_version(df.limit(0) if schema_only else df, spark, name)[1]
 
 
 def align_to(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
@@ -139,6 +138,7 @@ def align_to(df: DataFrame, schema: T.StructType, defaults: dict | None = None)
 
 def insert_into(df: DataFrame, spark: SparkSession, name: str, defaults: dict | None = None) -> None:
     """Append rows to an existing table, matching columns by name; omitted columns take defaults or NULL."""
-    path = table_dir(spark, name)
-    target = spark.read.parquet(path)
-    align_to(df, target.schema, defaults).write.mode("append").parquet(path)
+    path = latest_path(spark, name)
+    if path is None:
+        raise FileNotFoundError(f"table {name} does not exist")
+    align_to(df, spark.read.parquet(path).schema, defaults).write.mode("append").parquet(path)

@@ -79,6 +79,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "demand_runs": _struct([
         ("run_no", T.IntegerType()), ("dist_code", T.StringType()), ("sku", T.StringType()),
         ("avg_daily", T.IntegerType())]),
+    "stock_uploads": _struct([
+        ("upload_id", T.LongType()), ("dist_code", T.StringType()), ("sku", T.StringType()), ("uom", T.StringType()),
+        ("closing_qty", T.IntegerType()), ("transit_qty", T.IntegerType()), ("uploaded_at", T.TimestampNTZType()),
+        ("processed", T.StringType())]),
+    "invoice_requests": _struct([
+        ("request_id", T.LongType()), ("action", T.IntegerType()), ("invoice_no", T.StringType()),
+        ("invoice_date", T.DateType()), ("customer_id", T.StringType()), ("customer_name", T.StringType()),
+        ("address_1", T.StringType()), ("address_2", T.StringType()), ("postal_code", T.StringType())]),
     "stock_overrides": _struct([
         ("dist_code", T.StringType()), ("sku", T.StringType()), ("year", T.IntegerType()),
         ("month", T.IntegerType()), ("target_qty", T.IntegerType()), ("safety_days", T.IntegerType())]),

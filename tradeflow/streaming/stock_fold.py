@@ -4,10 +4,11 @@ Requests (undelivered bills) arrive as files in load order.  Each pair
 ``(distributor, product)`` keeps its remaining stock as streaming state
 (``applyInPandasWithState``), initialised from the opening stock -- a
 static table joined to the stream -- the first time the pair is seen.
-A micro-batch decides the pair's new requests in ``(created_at,
-line_id)`` order.  Copies of a line carry the same load time, so the state
-also keeps the line ids decided at the latest load time: a copy arriving in
-a later batch is recognised without keeping every id ever seen.
+A micro-batch decides the pair's new requests in ``(created_at, line_id)``
+order.  The state also keeps the ids of all lines decided for the pair, so a
+copy is recognised whenever it arrives, and a request that arrives late is
+decided in its turn, against the stock left by then.  The state grows with a
+pair's own history only.
 """
 
 from __future__ import annotations
@@ -26,31 +27,19 @@ from tradeflow.functions.calendar import to_timestamp
 from tradeflow.functions.codes import norm
 from tradeflow.operators.fold import FOLD_SCHEMA
 from tradeflow.plans.stock import FOLD_START, opening_stock
+from tradeflow.sources.paths import exists
 from tradeflow.sources.tables import load
 from tradeflow.streaming.sources import stream_files, stream_folder
 
 STATE_SCHEMA = T.StructType([
-    T.StructField("stock", T.LongType()), T.StructField("last_ts", T.LongType()),
-    T.StructField("last_ids", T.ArrayType(T.LongType()))])
-
-
-def _micros(s: pd.Series) -> np.ndarray:
-    return s.to_numpy(dtype="datetime64[us]").astype(np.int64)
+    T.StructField("stock", T.LongType()), T.StructField("decided", T.ArrayType(T.LongType()))])
 
 
 def fold_pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Decide one pair's requests of a micro-batch against its carried stock."""
     pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        stock, last_ts, last_ids = state.get
-        last_ids = set(last_ids or [])
-    else:
-        stock, last_ts, last_ids = int(pdf["opening"].iloc[0]), None, set()
-    pdf = pdf.drop_duplicates("line_id")
-    pdf = pdf.assign(_ts=_micros(pdf["created_at"])).sort_values(["_ts", "line_id"], kind="mergesort")
-    if last_ts is not None:
-        seen = (pdf["_ts"] < last_ts) | ((pdf["_ts"] == last_ts) & pdf["line_id"].isin(last_ids))
-        pdf = pdf[~seen]
+    stock, decided = state.get if state.exists else (int(pdf["opening"].iloc[0]), [])
+    pdf = pdf[~pdf["line_id"].isin(decided)].drop_duplicates("line_id").sort_values(["created_at", "line_id"])
     qty = pdf["qty"].to_numpy(dtype=np.int64)
     accepted = np.zeros(len(pdf), dtype=bool)
     after = np.zeros(len(pdf), dtype=np.int64)
@@ -59,13 +48,7 @@ def fold_pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
             stock -= int(qty[i])
             accepted[i] = True
         after[i] = stock
-    if len(pdf):
-        ts = int(pdf["_ts"].iloc[-1])
-        ids = pdf.loc[pdf["_ts"] == ts, "line_id"].tolist()
-        if ts == last_ts:
-            ids = sorted(last_ids.union(ids))
-        last_ts, last_ids = ts, ids
-    state.update((int(stock), last_ts, sorted(last_ids)))
+    state.update((int(stock), [*decided, *pdf["line_id"].tolist()]))
     yield pd.DataFrame({"line_id": pdf["line_id"].to_numpy(dtype=np.int64), "dist_code": pdf["dist_code"].to_numpy(),
                         "sku": pdf["sku"].to_numpy(), "qty": pdf["qty"].to_numpy(dtype=np.int32),
                         "accepted": accepted, "stock_after": after})
@@ -77,7 +60,10 @@ def start_stock_fold(spark: SparkSession, base: str, counts: DataFrame, folder:
     req = stream_files(spark, base, "pending_lines", max_files_per_trigger)
     req = (req.where((F.col("created_at") >= F.lit(to_timestamp(start))) & (F.col("qty") > 0))
            .select("line_id", norm("dist_code").alias("dist_code"), norm("sku").alias("sku"), "qty", "created_at"))
-    opening = opening_stock(counts, start)
+    saved = os.path.join(folder, "opening")
+    if not exists(spark, os.path.join(saved, "_SUCCESS")):
+        opening_stock(counts, start).write.mode("overwrite").parquet(saved)
+    opening = spark.read.parquet(saved)  # totalled once per stream, not in every micro-batch
     req = (req.join(opening, ["dist_code", "sku"], "left")
            .withColumn("opening", F.coalesce(F.col("opening"), F.lit(0)).cast("long")))
     decided = req.groupBy("dist_code", "sku").applyInPandasWithState(
