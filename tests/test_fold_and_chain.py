@@ -132,8 +132,8 @@ def test_week_uplift_job_raises_in_week_five(spark):
 
 def test_reissued_orders_supersede_the_earlier_ones(spark):
     base = data_dir("sf0.01")
-    first = R.order_supersede(spark, base).collect()
-    second = R.order_supersede(spark, base).collect()
+    first = R.order_reissue(spark, base).collect()
+    second = R.order_reissue(spark, base).collect()
     runs = sorted({r.run_id for r in second})
     latest = [r for r in second if r.run_id == runs[-1]]
     assert latest and all(not r.cancelled for r in latest)

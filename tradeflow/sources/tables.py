@@ -90,6 +90,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "stock_overrides": _struct([
         ("dist_code", T.StringType()), ("sku", T.StringType()), ("year", T.IntegerType()),
         ("month", T.IntegerType()), ("target_qty", T.IntegerType()), ("safety_days", T.IntegerType())]),
+    "allocation_entries": _struct([
+        ("entry_id", T.LongType()), ("dist_code", T.StringType()), ("sku", T.StringType()),
+        ("year", T.IntegerType()), ("month", T.IntegerType()), ("kind", T.StringType()), ("qty", T.IntegerType())]),
+    "order_headers": _struct([
+        ("order_id", T.LongType()), ("requested", T.BooleanType()), ("dist_code", T.StringType()),
+        ("run_date", T.DateType()), ("created_at", T.TimestampNTZType()), ("cancelled", T.StringType()),
+        ("cancel_reason", T.StringType())]),
 }
 
 # Columns of the invoice feed in stored order.
@@ -103,6 +110,16 @@ def table_path(spark: SparkSession, base: str, name: str) -> str:
     return path if exists(spark, path) else os.path.join(base, name)
 
 
+def range_partitions(spark: SparkSession, base: str, name: str, target: int = 128 << 20) -> int:
+    """How many range partitions a rewrite of a whole table needs, at about ``target`` stored bytes each.
+
+    Never fewer than the cluster runs at once, so small tables still spread.
+    """
+    from tradeflow.sources.paths import stored_bytes
+    size = stored_bytes(spark, table_path(spark, base, name))
+    return max(spark.sparkContext.defaultParallelism, -(-size // target))
+
+
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one landed table, with its declared schema when it has one.
 
