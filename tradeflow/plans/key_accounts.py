@@ -56,10 +56,13 @@ def indirect_sales(sales: DataFrame, retailers: DataFrame, sku_master: DataFrame
 
     ``accounts`` may pass in a precomputed ``key_account_lists(retailers)``.
     """
-    lines = distinct_lines(sales.where(F.col("invoice_date").between(start, end)))
+    lines = sales.where(F.col("invoice_date").between(start, end)).select(
+        "line_id", "dist_code", "invoice_no", "invoice_date", "retailer_code", "sku", "qty", "rate", "tax_amount",
+        "scheme_disc", "db_disc", "wds_amount", "net_rate", "confirm")
     lines = lines.join(_known_skus(sku_master), norm(lines["sku"]) == F.col("_sk"), "left_semi")
     ka = accounts if accounts is not None else key_account_lists(retailers)
-    j = lines.join(ka, (norm(lines["dist_code"]) == ka["_dc"]) & (norm(lines["retailer_code"]) == ka["_rc"]))
+    j = distinct_lines(lines.join(ka, (norm(lines["dist_code"]) == ka["_dc"])
+                                  & (norm(lines["retailer_code"]) == ka["_rc"])).drop("_dc", "_rc"))
     c = norm("confirm")
     confirm = (F.when((F.col("account_list") == "master") & (c == "C"), F.lit("Y"))
                .when((F.col("account_list") == "master") & (c == "U"), F.lit("N")).otherwise(c))
@@ -109,10 +112,12 @@ def indirect_returns(returns: DataFrame, retailers: DataFrame, sku_master: DataF
     """
     if start is not None:
         returns = returns.where(F.col("return_date").between(start, end))
-    r = distinct_lines(returns)
+    r = returns.select("line_id", "dist_code", "retailer_code", "return_ref", "return_date", "sku", "saleable_qty",
+                       "unsaleable_qty", "rate", "tax_amount", "net_rate")
     r = r.join(_known_skus(sku_master), norm(r["sku"]) == F.col("_sk"), "left_semi")
     ka = accounts if accounts is not None else key_account_lists(retailers)
-    j = r.join(ka, (norm(r["dist_code"]) == ka["_dc"]) & (norm(r["retailer_code"]) == ka["_rc"]))
+    j = distinct_lines(r.join(ka, (norm(r["dist_code"]) == ka["_dc"])
+                              & (norm(r["retailer_code"]) == ka["_rc"])).drop("_dc", "_rc"))
     qty = -(F.coalesce("saleable_qty", F.lit(0)) + F.coalesce("unsaleable_qty", F.lit(0)))
     return j.select("line_id", "dist_code", norm("retailer_code").alias("retailer_code"), "return_ref",
                     "return_date", "sku", qty.cast("int").alias("qty"), "rate",

@@ -15,7 +15,7 @@ from tradeflow.functions.codes import norm, total
 from tradeflow.operators.lines import distinct_lines
 from tradeflow.session import new_run_id
 from tradeflow.sources import sinks
-from tradeflow.sources.tables import INVOICE_COLUMNS, load
+from tradeflow.sources.tables import INVOICE_COLUMNS, load, range_partitions
 
 
 def invoice_line_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -34,7 +34,8 @@ def fact_line_numbers(spark: SparkSession, base: str, existing_max: int = 100000
     """
     from tradeflow.operators.keys import dense_ids
     lines = distinct_lines(load(spark, base, "invoice_lines").select("line_id", "created_at"))
-    numbered, last_id = dense_ids(lines, ["created_at", "line_id"], existing_max, "fact_id")
+    numbered, last_id = dense_ids(lines, ["created_at", "line_id"], existing_max, "fact_id",
+                                  range_partitions(spark, base, "invoice_lines"))
     sinks.log_run(spark, "fact_line_numbers", new_run_id(), f"last_id={last_id}")
     return numbered.select("line_id", "created_at", "fact_id")
 
@@ -63,14 +64,16 @@ def global_line_keys(spark: SparkSession, base: str) -> DataFrame:
 def invoice_clustered_copy(spark: SparkSession, base: str, files: int | None = None) -> DataFrame:
     """Rewrite the invoice feed range-clustered and sorted by distributor and date.
 
-    Range partitioning on ``(dist_code, invoice_date)`` puts each file on a
-    narrow key range (a large distributor spans several files by date), and
-    sorting within files tightens the Parquet min/max statistics, so a
-    range read on distributor and date skips most files and row groups.
+    Range partitioning on ``(dist_code, invoice_date, line_id)`` puts each
+    file on a narrow key range (a large distributor spans several files by
+    date, a busy day of it several by line), and sorting within files tightens
+    the Parquet min/max statistics, so a range read on distributor and date
+    skips most files and row groups.  The number of files follows the size of
+    the feed unless ``files`` sets it.
     """
     src = load(spark, base, "invoice_lines")
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = (src.repartitionByRange(n, "dist_code", "invoice_date")
+    n = files or range_partitions(spark, base, "invoice_lines")
+    clustered = (src.repartitionByRange(n, "dist_code", "invoice_date", "line_id")
                  .sortWithinPartitions("dist_code", "invoice_date", "line_id"))
     _, back = sinks.write_version(clustered, spark, "sale_line_clustered")
     return back.select(*INVOICE_COLUMNS)
@@ -104,8 +107,10 @@ def incremental_extract(spark: SparkSession, base: str, source: str, target: str
 
     ``mark=None`` uses the stored mark (all rows when none is stored); an
     explicit mark resets it, replaying from there.  Rows already in the
-    target are not appended again, so replays never repeat a line.  The mark
-    moves to ``upper`` only after the append succeeded.  Returns the window.
+    target are not appended again, so replays never repeat a line.  The target
+    is partitioned by load day, and only the window's days are searched for
+    such rows.  The mark moves to ``upper`` only after the append succeeded.
+    Returns the window.
     """
     from tradeflow.session import work_root
     from tradeflow.sources.paths import exists
@@ -120,8 +125,12 @@ def incremental_extract(spark: SparkSession, base: str, source: str, target: str
     path = sinks.table_dir(spark, target)
     new = window
     if exists(spark, path):
-        new = window.join(spark.read.parquet(path).select("line_id"), "line_id", "left_anti")
-    new.write.mode("append").parquet(path)
+        held = spark.read.parquet(path).where(F.col("load_day") <= F.lit(to_timestamp(upper).date()))
+        if start is not None:
+            held = held.where(F.col("load_day") >= F.lit(start.date()))
+        new = window.join(held.select("line_id"), "line_id", "left_anti")
+    new.withColumn("load_day", F.to_date("created_at")).repartition("load_day", F.col("line_id") % 8).write.mode(
+        "append").partitionBy("load_day").parquet(path)
     write_mark(spark, source, upper, marks)
     return window
 

@@ -42,9 +42,9 @@ def line_retailer_orphans(spark: SparkSession, base: str) -> DataFrame:
                                               norm("retailer_code").alias("_rc")).distinct()
     frames = {}
     for src, t in FEEDS.items():
-        lines = distinct_lines(load(spark, base, t).select("line_id", "dist_code", "retailer_code"))
-        frames[src] = lines.join(r, (norm(lines["dist_code"]) == r["_dc"])
-                                 & (norm(lines["retailer_code"]) == r["_rc"]), "left_anti")
+        lines = load(spark, base, t).select("line_id", "dist_code", "retailer_code")
+        frames[src] = distinct_lines(lines.join(r, (norm(lines["dist_code"]) == r["_dc"])
+                                                & (norm(lines["retailer_code"]) == r["_rc"]), "left_anti"))
     return union_tagged(frames)
 
 
