@@ -120,6 +120,34 @@ def test_line_runs_keep_the_first_copy(spark):
     assert got[3] == "start\n" and got[5] == got[6] == ""
 
 
+def lines_left_by_brute_force(texts, least):
+    """Lines outside every run of at least ``least`` words that starts at an earlier place too."""
+    seen, out = set(), []
+    for text in texts:
+        lines = [line for line in text.split("\n") if line.strip()]
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if sum(len(line.split()) for line in run) >= least:
+                    if run in seen:
+                        gone.update(range(a, b))
+                    seen.add(run)
+        out.append([line for i, line in enumerate(lines) if i not in gone])
+    return out
+
+
+def test_line_runs_equal_brute_force(spark):
+    """Runs whose parts occur alone in still earlier documents are found whole."""
+    r = random.Random(5)
+    pool = [prose(100 + k, r.choice((2, 5, 9, 14, 30, 60))) for k in range(14)]
+    texts = ["\n".join(pool[(start + i) % 14] for i in range(r.randint(1, 9)))
+             for start in r.choices(range(14), k=60)] + ["\n".join([pool[0]] * 90)]
+    frame = docs(spark, texts)
+    got = {x.doc_id: x.kept.decode() for x in cut_text(frame, line_dedup.repeated_runs(frame)).collect()}
+    assert [[x for x in got[i].split("\n") if x] for i in range(len(texts))] == lines_left_by_brute_force(texts, 50)
+
+
 @pytest.mark.parametrize("block", [embedding_dedup.BLOCK, 3])
 def test_vector_links_equal_brute_force(spark, block):
     r = np.random.default_rng(3)

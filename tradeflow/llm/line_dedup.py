@@ -12,45 +12,46 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.common import cut_text, slices, stored, table, texts
 
-LAYOUT = "doc_id bigint, hashes binary, starts binary, stops binary, prints array<struct<gram:bigint,line:int>>"
+RUN = {"gram": pa.int64(), "at": pa.int32(), "run": pa.int64(), "line": pa.int32(), "stop": pa.int32()}
+LAYOUT = ("doc_id bigint, hashes binary, starts binary, stops binary, "
+          "runs array<struct<gram:bigint,at:int,run:bigint,line:int,stop:int>>")
 
 
-def winnow(hashes: list[int], words: list[int], gram_words: int, run_words: int) -> dict[int, int]:
-    """{line: gram hash} of the selected fingerprints.
+def winnow(hashes: list[int], words: list[int], gram_words: int, run_words: int) -> list[tuple[int, ...]]:
+    """(gram, at, run, line, stop) for each window of lines and the fingerprint that it selects.
 
-    A gram is the shortest run of lines from a line on with at least
-    ``gram_words`` words.  Every shortest run with at least ``run_words`` words
-    is a window and selects the smallest gram that lies in it.  What a window
-    selects depends on its own lines only, so two documents that share a run of
-    ``run_words`` words or more share a fingerprint in it.
+    Windows are the shortest runs from a line on, and up to a line, with at
+    least ``run_words`` words; together they cover every longer run.  A gram is
+    the shortest run from a line on with at least ``gram_words`` words.  Each
+    window selects the smallest gram in it, which depends on the window's own
+    lines only, so equal windows always share their fingerprint.  ``run`` is the
+    hash of the window, ``line`` to ``stop`` its place and ``at`` the gram's.
     """
-    n, total = len(hashes), [0, *np.cumsum(words).tolist()]
+    n, total = len(hashes), np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    if total[-1] < run_words:
+        return []
     raw = np.array(hashes, np.uint64).tobytes()
-
-    def stops(least: int) -> list[int]:
-        return np.searchsorted(total, np.array(total[:-1]) + least).tolist()
-
-    gram_stop, chosen = stops(gram_words), {}
-    grams = [xxhash.xxh64_intdigest(raw[8 * i:8 * e]) if e <= n else None for i, e in enumerate(gram_stop)]
-    for start, stop in enumerate(stops(run_words)):
-        if stop > n:
-            break
-        inside = []
-        for i in range(start, stop):
-            if gram_stop[i] > stop:
-                break
-            inside.append((grams[i], i))
-        least, line = min(inside)
-        chosen[line] = least
-    return chosen
+    gram_stop = np.searchsorted(total, total[:-1] + gram_words)
+    grams = [xxhash.xxh64_intdigest(raw[8 * i:8 * e]) for i, e in enumerate(gram_stop[gram_stop <= n].tolist())]
+    onward = np.searchsorted(total, total[:-1] + run_words)
+    back = np.searchsorted(total, total[1:] - run_words, side="right") - 1
+    spans = np.unique(np.concatenate([np.arange(n)[onward <= n] * (n + 1) + onward[onward <= n],
+                                      back[back >= 0] * (n + 1) + np.arange(1, n + 1)[back >= 0]]))
+    lines, stops = spans // (n + 1), spans % (n + 1)
+    found = []
+    for line, stop, last in zip(lines.tolist(), stops.tolist(), np.searchsorted(gram_stop, stops, side="right").tolist()):
+        inside = grams[line:last]
+        least = min(inside)
+        found.append((least, line + inside.index(least), xxhash.xxh64_intdigest(raw[8 * line:8 * stop]), line, stop))
+    return found
 
 
 def fingerprinted(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
-    """Hash and byte range of every line that isn't blank, and the selected fingerprints, one row per document."""
+    """Hash and byte range of every line that isn't blank, and the windows with their fingerprints, one row per document."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            out = []
-            for doc_id, text in zip(part["doc_id"], part["text"]):
+            out, runs, ends_at = [], [], [0]
+            for text in part["text"]:
                 at, hashes, words, starts, ends = 0, [], [], [], []
                 for line in text.encode().split(b"\n"):
                     if count := len(line.split()):
@@ -59,13 +60,15 @@ def fingerprinted(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame
                         starts.append(at)
                         ends.append(at + len(line) + 1)
                     at += len(line) + 1
-                chosen = winnow(hashes, words, gram_words, run_words)
-                out.append((doc_id, np.array(hashes, np.uint64).tobytes(), np.array(starts, np.int64).tobytes(),
-                            np.array(ends, np.int64).tobytes(),
-                            [{"gram": g - (g >> 63 << 64), "line": i} for i, g in chosen.items()]))
-            kinds = [pa.int64(), *[pa.binary()] * 3, pa.list_(pa.struct([("gram", pa.int64()), ("line", pa.int32())]))]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                                  names=["doc_id", "hashes", "starts", "stops", "prints"])
+                runs += winnow(hashes, words, gram_words, run_words)
+                ends_at.append(len(runs))
+                out.append((np.array(hashes, np.uint64).tobytes(), np.array(starts, np.int64).tobytes(),
+                            np.array(ends, np.int64).tobytes()))
+            columns = [np.array(c, np.uint64).view(np.int64) for c in zip(*runs)] or [np.empty(0, np.int64)] * len(RUN)
+            windows = pa.StructArray.from_arrays([pa.array(c).cast(k) for c, k in zip(columns, RUN.values())], list(RUN))
+            yield pa.record_batch([pa.array(part["doc_id"], pa.int64()), *(pa.array(c, pa.binary()) for c in zip(*out)),
+                                   pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), windows)],
+                                  names=["doc_id", "hashes", "starts", "stops", "runs"])
 
     return texts(docs).mapInArrow(run, LAYOUT)
 
@@ -87,12 +90,13 @@ def _extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, other, starts, stops, pairs in zip(*(part[c] for c in ("own", "other", "starts", "stops", "pairs"))):
             own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
             starts, stops = np.frombuffer(starts, np.int64), np.frombuffer(stops, np.int64)
-            found, done = [], {}
-            for i, j in sorted((p["line"], p["first_line"]) for p in pairs):
-                if i >= done.get(i - j, 0):
+            found, done = [], 0
+            for i, stop, j in sorted((p["line"], p["stop"], p["first_line"]) for p in pairs):
+                if stop > done:  # else an earlier match covers the window
                     a, b = extend(own, other, i, j)
-                    done[i - j] = b
-                    found.append({"a": int(starts[a]), "b": int(stops[b - 1])})
+                    if b > a:
+                        done = max(done, b)
+                        found.append({"a": int(starts[a]), "b": int(stops[b - 1])})
             cuts.append(found)
         yield pa.record_batch([pa.array(part["doc_id"], pa.int64()),
                                pa.array(cuts, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))],
@@ -102,23 +106,27 @@ def _extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_runs(docs: DataFrame, gram_words: int = 25, run_words: int = 50) -> DataFrame:
     """(doc_id, cuts): byte ranges of line runs that repeat an earlier document or an earlier place.
 
-    Any run of whole lines with at least ``run_words`` words that occurs before
-    (in a document with a smaller id, or earlier in the same one) is found;
-    runs of at least ``gram_words`` words may be.  Lines are compared without
-    surrounding white space; blank lines don't count.  Every deleted line has
-    an equal one before it, so the first copy of a line always stays.
+    Exactly the runs of whole lines with at least ``run_words`` words that
+    occur before (in a document with a smaller id, or earlier in the same one)
+    are found.  Lines are compared without surrounding white space; blank lines
+    don't count.  Every deleted line has an equal one before it, so the first
+    copy of a line always stays.
 
-    Fingerprints are matched with their first occurrence only, so a passage in
-    a third of all documents costs one row per document.  Missing and empty
-    texts have no lines.  Rows that repeat a doc_id must repeat its text.
+    Only windows whose fingerprint occurs in several places are compared, and
+    each is matched with its own first occurrence, so a passage in a third of
+    all documents costs a few rows per document.  Missing and empty texts have
+    no lines.  Rows that repeat a doc_id must repeat its text.
     """
     marked = stored(fingerprinted(docs, gram_words, run_words), "lines")
-    prints = marked.select("doc_id", F.inline("prints"))
-    first = prints.groupBy("gram").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-    pairs = (prints.join(first.where("n > 1"), "gram")
+    windows = marked.select("doc_id", F.inline("runs"))
+    place = F.xxhash64("doc_id", "at")
+    shared = windows.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
+    runs = stored(windows.join(shared, "gram", "left_semi").select("doc_id", "run", "line", "stop"), "line-runs")
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+    pairs = (runs.join(first.where("n > 1"), "run")
              .where("doc_id != first.doc_id OR line != first.line")
              .groupBy("doc_id", F.col("first.doc_id").alias("first_id"))
-             .agg(F.collect_set(F.struct("line", F.col("first.line").alias("first_line"))).alias("pairs")))
+             .agg(F.collect_set(F.struct("line", "stop", F.col("first.line").alias("first_line"))).alias("pairs")))
     lines = marked.select("doc_id", F.col("hashes").alias("own"), "starts", "stops")
     sources = marked.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("other"))
     return (pairs.join(sources, "first_id").join(lines, "doc_id")
