@@ -237,3 +237,11 @@ def test_bucketed_ranks_equal_plain_windows(spark):
                      F.dense_rank().over(w).alias("dense_rnk"), F.ntile(4).over(wr).alias("q"))
     assert rows(got, "g", "k", "row_no", "rnk", "dense_rnk", "q") == rows(want, "g", "k", "row_no", "rnk",
                                                                           "dense_rnk", "q")
+
+
+def test_ranks_keep_rows_without_value_or_group(spark):
+    from tradeflow.operators.bucketed_rank import ranks_desc
+    rows = [("a", 1, 5.0), ("a", 2, None), ("a", 3, 900.0), ("a", 4, 5.0), (None, 5, 1.0), (None, 6, None)]
+    got = ranks_desc(spark.createDataFrame(rows, "g string, id int, v double"), ["g"], "v", "id").collect()
+    assert {r.id: (r.row_no, r.rnk, r.dense_rnk, r.group_rows) for r in got} == {
+        3: (1, 1, 1, 4), 1: (2, 2, 2, 4), 4: (3, 2, 2, 4), 2: (4, 4, 3, 4), 5: (1, 1, 1, 2), 6: (2, 2, 2, 2)}

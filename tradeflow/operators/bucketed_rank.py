@@ -31,24 +31,28 @@ def value_bucket(value: Column) -> Column:
 
 
 def ranks_desc(df: DataFrame, partition: list[str], value: str, tiebreak: str) -> DataFrame:
-    """Add ``row_no``, ``rnk``, ``dense_rnk`` and ``group_rows`` by ``value`` descending."""
-    d = df.withColumn("_vb", value_bucket(F.col(value)))
-    keys = [*partition, "_vb"]
-    per_bucket = d.groupBy(*keys).agg(F.count("*").alias("_bn"), F.count_distinct(value).alias("_bd"))
+    """Add ``row_no``, ``rnk``, ``dense_rnk`` and ``group_rows`` by ``value`` descending.
+
+    Missing values rank last; rows without a group form a group of their own.
+    """
+    # One struct as key: it is never NULL itself, and NULL fields in it compare equal in the join.
+    d = df.withColumn("_key", F.struct(*partition, value_bucket(F.col(value)).alias("_vb")))
+    per_bucket = (d.groupBy("_key").agg(F.count("*").alias("_bn"), F.count_distinct(value).alias("_bd"))
+                  .select("*", "_key.*"))
     earlier = Window.partitionBy(*partition).orderBy(F.col("_vb").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*partition)
-    offsets = per_bucket.select(*keys, F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_row_off"),
+    offsets = per_bucket.select("_key", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_row_off"),
                                 F.coalesce(F.sum("_bd").over(earlier), F.lit(0)).alias("_val_off"),
                                 F.sum("_bn").over(whole).alias("group_rows"))
-    inner = Window.partitionBy(*keys).orderBy(F.col(value).desc())
-    inner_rn = Window.partitionBy(*keys).orderBy(F.col(value).desc(), F.col(tiebreak).asc())
+    inner = Window.partitionBy("_key").orderBy(F.col(value).desc())
+    inner_rn = Window.partitionBy("_key").orderBy(F.col(value).desc(), F.col(tiebreak).asc())
     ranked = d.select("*", F.row_number().over(inner_rn).alias("_rn"), F.rank().over(inner).alias("_rk"),
                       F.dense_rank().over(inner).alias("_dr"))
-    out = ranked.join(offsets, keys)
+    out = ranked.join(offsets, "_key")
     return (out.withColumn("row_no", (F.col("_row_off") + F.col("_rn")).cast("int"))
             .withColumn("rnk", (F.col("_row_off") + F.col("_rk")).cast("int"))
             .withColumn("dense_rnk", (F.col("_val_off") + F.col("_dr")).cast("int"))
-            .drop("_vb", "_rn", "_rk", "_dr", "_row_off", "_val_off"))
+            .drop("_key", "_rn", "_rk", "_dr", "_row_off", "_val_off"))
 
 
 def ntile_of(row_no: Column, rows: Column, n: int) -> Column:
