@@ -69,6 +69,20 @@ def test_questions_with_other_numbers_are_found_if_slots_agree(spark):
     assert got == {(0, 1): True, (1, 1): False, (6, 4): True}
 
 
+def leaks(spark, items, texts):
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    return {(r.doc_id, r.item_id): r.verbatim for r in decontamination.contaminated(docs(spark, texts), bench).collect()}
+
+
+def test_case_alone_hides_no_question(spark):
+    # made-up questions
+    item = "Every week the farmer from Leeds drives 12 sheep to Harrogate and sells them there for 30 pounds each."
+    other = item.replace("12", "40").replace("Leeds", "York")
+    texts = [item.upper(), item.lower(), "Note: " + item.lower(), other.upper(), other.lower(), item.upper()[:30]]
+    assert leaks(spark, [item], texts) == {(0, 0): True, (1, 0): True, (2, 0): True, (3, 0): False, (4, 0): False}
+    assert leaks(spark, [item.upper()], [item, item.replace("12", "40")]) == {(0, 0): True, (1, 0): False}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up insults: stems with changing endings, among neutral filler
     r = np.random.default_rng(5)

@@ -19,8 +19,11 @@ UNITS = frozenset("""% ° $ € £ mm cm m km in ft yd mi inch inches foot feet
 kilometer kilometers kilometre kilometres g kg mg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons
 ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks
 month months year years mph kmh dollar dollars euro euros cent cents percent degrees watt watts volt volts""".split())
-SLOT = "[]"
 WINDOW = 8
+#: Codes of the placeholders, by kind: none, name, number, unit.
+SLOTS = np.array([xxhash.xxh64_intdigest(f"[{kind}]") for kind in ("", "name", "number", "unit")], np.uint64)
+#: What each place of a window counts in its hash.
+FACTORS = np.array([xxhash.xxh64_intdigest(str(k)) | 1 for k in range(WINDOW)], np.uint64)
 #: Windows of the benchmark that a scan of the documents looks for at once.
 AT_ONCE = 2_000_000
 
@@ -55,9 +58,10 @@ class Templates:
 
     def clear(self) -> None:
         self.tokens: dict[str, int] = {}
+        self.names: list[str] = []
         self.pieces: dict[str, int] = {}
         self.plain = Column(np.uint64)  # hash of each token in lower case
-        self.kinds = Column(np.int8)  # 0 word, 1 capitalised word, 2 number, 3 unit, 4 end of a sentence
+        self.kinds = Column(np.int8)  # 0 word, 1 capitalised, 2 number, 3 unit, 4 sentence end, 5 in capitals
         self.parts = Column(np.int64)  # tokens of all known pieces, one piece after the other
         self.ends = Column(np.int64)
         self.ends.append(0)
@@ -69,17 +73,19 @@ class Templates:
                 self.tokens[token] = len(self.plain)
                 self.plain.append(xxhash.xxh64_intdigest(token.lower()))
                 self.kinds.append(4 if token in ".!?\n" else 2 if token[0].isdigit() else 3 if token.lower() in UNITS
-                                  else 1 if token[0].isupper() else 0)
+                                  else 5 if token.isupper() else 1 if token[0].isupper() else 0)
             self.parts.append(self.tokens[token])
         self.pieces[piece] = len(self.ends) - 1
         self.ends.append(len(self.parts))
         return len(self.ends) - 2
 
-    def canonical(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Template hash, kind and token of all texts, one after the other, and where each text begins.
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Lower-case hash, kind, open flag and number of all tokens, one text after the other, and where each text begins.
 
-        Numbers, units beside a number and capitalised words within a sentence
-        (names) become placeholders of their type: kinds 2, 3 and 1.  Sentence
+        Kinds are 0 for words, 1 for names (capitalised words within a sentence
+        that also has small letters), 2 for numbers and 3 for units beside a
+        number.  Open are the words that may be names in some other spelling:
+        all with a capital, and all of a sentence without capitals.  Sentence
         ends are left out.
         """
         if len(self.pieces) > 400_000:
@@ -98,72 +104,114 @@ class Templates:
         kind = self.kinds.array()[token]
         end = np.ones(1, np.int8) * 4
         before, after = np.concatenate([end, kind[:-1]]), np.concatenate([kind[1:], end])
-        word = (kind == 1) & (before == 4) | (kind == 3) & (before != 2) & (after != 2)
-        kind = np.where(word, np.int8(0), kind)
+        capital, sentence = (kind == 1) | (kind == 5), np.cumsum(kind == 4)
+        count = sentence[-1] + 1
+        small = np.bincount(sentence[kind < 2], minlength=count) > 0
+        large = np.bincount(sentence[capital], minlength=count) > 0
+        kind = np.where((kind == 3) & (before != 2) & (after != 2), np.int8(0), kind)
+        maybe = capital | (kind == 0) & ~large[sentence]
+        kind = np.where(capital, (before != 4) & small[sentence], kind).astype(np.int8)
         inner = kind != 4
         begins = np.concatenate([[0], np.cumsum(inner)])[np.concatenate([[0], stop[np.cumsum(sizes) - 1]])]
-        token, kind = token[inner], kind[inner]
-        return np.where(kind > 0, kind.astype(np.uint64), self.plain.array()[token]), kind, token, begins
+        token = token[inner]
+        return self.plain.array()[token], kind[inner], maybe[inner], token, begins
 
     def words(self, token: np.ndarray) -> list[str]:
-        names = getattr(self, "_names", [])
-        if len(names) != len(self.tokens):
-            names = self._names = list(self.tokens)
-        return [names[t].lower() for t in token.tolist()]
+        if len(self.names) != len(self.tokens):
+            self.names = list(self.tokens)
+        return [self.names[t].lower() for t in token.tolist()]
 
 
 def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``size`` codes."""
+    """A 64-bit hash of every run of ``size`` codes: their sum, each times the factor of its place."""
     out = np.zeros(max(0, len(codes) - size + 1), np.uint64)
     for k in range(size):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + len(out)]
-        out ^= out >> np.uint64(29)
+        out += FACTORS[k] * codes[k:k + len(out)]
     return out
 
 
-HITS = "id bigint, size int, hash bigint, at int, slots array<string>"
+class Known:
+    """A set of hashes; most others are told apart by their upper bits."""
 
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, bits = hashes, min(25, 6 + len(hashes).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.upper = np.zeros(1 << bits, bool)
+        self.upper[hashes >> self.shift] = True
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string())]
-    return pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 5, kinds)],
-                           names=["id", "size", "hash", "at", "slots"])
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Places in ``hashes`` of those in the set."""
+        at = np.flatnonzero(self.upper[hashes >> self.shift])
+        near = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        return at[self.hashes[near] == hashes[at]]
+
+
+ITEMS = "id bigint, size int, hash bigint, at int, names int, slots array<struct<at:int,item:string>>"
+HITS = "id bigint, size int, hash bigint, at int, words array<string>"
 
 
 def _item_windows(least_words: int):
-    """All windows of each benchmark item; an item shorter than WINDOW is one window."""
+    """All windows of each benchmark item, one row per reading; an item shorter than WINDOW is one window.
+
+    A window is read as it is, with placeholders for numbers and units, and
+    with placeholders for names too; ``names`` has a bit for each place of those.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(),
+                 pa.list_(pa.struct([("at", pa.int32()), ("item", pa.string())]))]
         for part in slices(batches):
             out = []
             for item, text in zip(part["id"], part["text"]):
-                codes, kind, token, _ = templates.canonical([text])
-                size = min(WINDOW, len(codes))
-                hashes = window_hashes(codes, size).view(np.int64).tolist() if size else []
-                out += [(item, size, h, i, templates.words(token[i:i + size][kind[i:i + size] > 0]))
-                        for i, h in enumerate(hashes) if (kind[i:i + size] == 0).sum() >= least_words]
-            yield _rows(out)
+                plain, kind, _, token, _ = templates.read([text])
+                size, words = min(WINDOW, len(plain)), templates.words(token)
+                readings = [window_hashes(np.where(kind > least, SLOTS[kind], plain), size).view(np.int64).tolist()
+                            for least in (3, 1, 0)]
+                for i, (exact, typed, named) in enumerate(zip(*readings) if size else ()):
+                    inside = kind[i:i + size].tolist()
+                    if inside.count(0) < least_words:
+                        continue
+                    slots = [{"at": k, "item": words[i + k]} for k in range(size) if inside[k]]
+                    names = sum(1 << k for k in range(size) if inside[k] == 1)
+                    out += [(item, size, h, i, n, slots) for h, n in {exact: 0, typed: 0, named: names}.items()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 6, kinds)],
+                                  names=["id", "size", "hash", "at", "names", "slots"])
 
     return run
 
 
-def _known_windows(known: dict[int, np.ndarray]):
-    """The windows of each document whose hash is known; ``known`` has the sorted hashes for each size."""
+def _known_windows(known: dict[int, tuple[np.ndarray, list[int]]]):
+    """The windows of each document that have a known hash in some reading.
+
+    ``known`` has the sorted hashes for each size, and the places of names that
+    occur in them.  Open words are read both as words and as names there.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
+        sets = [(size, Known(hashes), [[k for k in range(size) if names >> k & 1] for names in masks if names])
+                for size, (hashes, masks) in known.items()]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string())]
         for part in slices(batches, 128):
-            codes, kind, token, begins = templates.canonical([t or "" for t in part["text"]])
+            plain, kind, maybe, token, begins = templates.read([t or "" for t in part["text"]])
+            codes = np.where(kind > 1, SLOTS[kind], plain)
             out = []
-            for size, wanted in known.items():
-                hashes = window_hashes(codes, size)
-                near = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
-                at = np.flatnonzero(wanted[near] == hashes)
-                doc = np.searchsorted(begins, at, side="right") - 1
-                inside = at + size <= begins[doc + 1]
-                out += [(part["doc_id"][d], size, h, i - begins[d], templates.words(token[i:i + size][kind[i:i + size] > 0]))
-                        for d, h, i in zip(doc[inside].tolist(), hashes[at[inside]].view(np.int64).tolist(),
-                                           at[inside].tolist())]
-            yield _rows(out)
+            for size, wanted, masks in sets:
+                exact, typed = window_hashes(plain, size), window_hashes(codes, size)
+                other = np.flatnonzero(exact != typed)
+                readings = [(np.arange(len(exact)), exact), (other, typed[other])]
+                for places in masks:
+                    at = np.flatnonzero(np.logical_and.reduce([maybe[k:k + len(typed)] for k in places]))
+                    readings.append((at, typed[at] + sum(FACTORS[k] * (SLOTS[1] - codes[at + k]) for k in places)))
+                for at, hashes in readings:
+                    found = wanted.find(hashes)
+                    at, hashes = at[found], hashes[found]
+                    doc = np.searchsorted(begins, at, side="right") - 1
+                    inside = at + size <= begins[doc + 1]
+                    out += [(part["doc_id"][d], size, h, i - begins[d], templates.words(token[i:i + size]))
+                            for d, h, i in zip(doc[inside].tolist(), hashes[inside].view(np.int64).tolist(),
+                                               at[inside].tolist())]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 5, kinds)],
+                                  names=["id", "size", "hash", "at", "words"])
 
     return run
 
@@ -172,9 +220,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
                  least_words: int = 4) -> DataFrame:
     """Benchmark items found in documents, one row per document and item.
 
-    Both sides become templates: numbers, units and names turn into typed
-    placeholders.  Windows of 8 template tokens (whole items if shorter) are
-    joined by hash; windows at one displacement between document and item
+    Items become templates: numbers, units and names turn into typed
+    placeholders.  Windows of 8 tokens (whole items if shorter) are joined by
+    hash, as templates and as they are, without regard to case.  Names are
+    where the item has them: a capital in a document only says that a word may
+    be one, and in a sentence without capitals every word may.
+    Windows at one displacement between document and item
     belong together.  They count when every placeholder value of the item
     stands for one value of the document and the other way round, and when
     they are at least ``run`` windows or ``share`` of the item's.  ``verbatim``
@@ -186,20 +237,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     fixed size, so a benchmark of any size is searched whole.
     """
     items = stored(benchmark.where("text IS NOT NULL").selectExpr("CAST(item_id AS bigint) AS id", "text")
-                   .mapInArrow(_item_windows(least_words), HITS), "benchmark")
+                   .mapInArrow(_item_windows(least_words), ITEMS), "benchmark")
     blocks = max(1, -(-items.count() // AT_ONCE))
     source, hits = docs.select("doc_id", "text"), None
     for block in range(blocks):
-        sizes: dict[int, list[int]] = {}
-        for r in items.where(F.pmod("hash", F.lit(blocks)) == block).select("size", "hash").distinct().collect():
-            sizes.setdefault(r["size"], []).append(r["hash"])
-        known = {n: np.sort(np.array(h, np.int64).view(np.uint64)) for n, h in sizes.items()}
+        sizes: dict[int, tuple[set[int], set[int]]] = {}
+        for r in items.where(F.pmod("hash", F.lit(blocks)) == block).select("size", "hash", "names").distinct().collect():
+            hashes, names = sizes.setdefault(r["size"], (set(), set()))
+            hashes.add(r["hash"])
+            names.add(r["names"])
+        known = {n: (np.sort(np.array(list(h), np.int64).view(np.uint64)), sorted(m)) for n, (h, m) in sizes.items()}
         found = source.mapInArrow(_known_windows(known), HITS)
         hits = found if hits is None else hits.unionAll(found)
-    ours = items.selectExpr("id AS item_id", "size", "hash", "at AS item_at", "slots AS item_slots")
-    of_item = items.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("windows"))
-    pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip(
-        F.col("item_slots").alias("item"), F.col("slots").alias("doc")))))
+    ours = items.selectExpr("id AS item_id", "size", "hash", "at AS item_at", "slots")
+    of_item = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("windows"))
+    pairs = F.array_distinct(F.flatten(F.collect_set(F.expr("transform(slots, s -> struct(s.item, words[s.at] AS doc))"))))
     aligned = (hits.withColumnRenamed("id", "doc_id").join(ours, ["size", "hash"])
                .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
                .agg(F.countDistinct("item_at").alias("matched"), F.min("at").alias("token"), pairs.alias("slots"))
