@@ -83,6 +83,14 @@ def test_case_alone_hides_no_question(spark):
     assert leaks(spark, [item.upper()], [item, item.replace("12", "40")]) == {(0, 0): True, (1, 0): False}
 
 
+def test_items_of_few_words_are_found_with_their_own_values(spark):
+    # made-up questions
+    items = ["What is 345 + 27?", "Ada Lovelace, Alan Turing, Grace Hopper"]
+    texts = ["Now: what is 345+27? Think.", "What is 345 - 27?", "What is 345 + 28?", "We met Ada Lovelace, Alan Turing, Grace Hopper.",
+             "We met Ada Lovelace, Alan Kay, Grace Hopper."]
+    assert leaks(spark, items, texts) == {(0, 0): True, (3, 1): True}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up insults: stems with changing endings, among neutral filler
     r = np.random.default_rng(5)

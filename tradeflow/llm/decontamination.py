@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.common import slices, stored, table
 
-TOKEN = re.compile(r"\d[\d.,]*\d|\w+|[.!?\n%°$€£]")
+TOKEN = re.compile(r"\d[\d.,]*\d|\w+|[.!?\n%°$€£]|[-+/=×÷^](?=\d)|(?<=\d)\*(?=\d)|(?<!\S)[-+/=×÷^*<>](?!\S)")
+#: Signs that count as tokens next to a number.
+SIGNS = frozenset("-+/=×÷^*<>")
 #: Words and signs that are taken for units next to a number.
 UNITS = frozenset("""% ° $ € £ mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres
 kilometer kilometers kilometre kilometres g kg mg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons
@@ -61,7 +63,7 @@ class Templates:
         self.names: list[str] = []
         self.pieces: dict[str, int] = {}
         self.plain = Column(np.uint64)  # hash of each token in lower case
-        self.kinds = Column(np.int8)  # 0 word, 1 capitalised, 2 number, 3 unit, 4 sentence end, 5 in capitals
+        self.kinds = Column(np.int8)  # 0 word, 1 capitalised, 2 number, 3 unit, 4 sentence end, 5 in capitals, 6 sign
         self.parts = Column(np.int64)  # tokens of all known pieces, one piece after the other
         self.ends = Column(np.int64)
         self.ends.append(0)
@@ -72,7 +74,7 @@ class Templates:
             if token not in self.tokens:
                 self.tokens[token] = len(self.plain)
                 self.plain.append(xxhash.xxh64_intdigest(token.lower()))
-                self.kinds.append(4 if token in ".!?\n" else 2 if token[0].isdigit() else 3 if token.lower() in UNITS
+                self.kinds.append(4 if token in ".!?\n" else 6 if token in SIGNS else 2 if token[0].isdigit() else 3 if token.lower() in UNITS
                                   else 5 if token.isupper() else 1 if token[0].isupper() else 0)
             self.parts.append(self.tokens[token])
         self.pieces[piece] = len(self.ends) - 1
@@ -111,7 +113,8 @@ class Templates:
         kind = np.where((kind == 3) & (before != 2) & (after != 2), np.int8(0), kind)
         maybe = capital | (kind == 0) & ~large[sentence]
         kind = np.where(capital, (before != 4) & small[sentence], kind).astype(np.int8)
-        inner = kind != 4
+        inner = (kind != 4) & ((kind != 6) | (before == 2) | (after == 2))
+        kind = np.where(kind == 6, np.int8(0), kind)
         begins = np.concatenate([[0], np.cumsum(inner)])[np.concatenate([[0], stop[np.cumsum(sizes) - 1]])]
         token = token[inner]
         return self.plain.array()[token], kind[inner], maybe[inner], token, begins
@@ -146,7 +149,7 @@ class Known:
         return at[self.hashes[near] == hashes[at]]
 
 
-ITEMS = "id bigint, size int, hash bigint, at int, names int, slots array<struct<at:int,item:string>>"
+ITEMS = "id bigint, size int, hash bigint, at int, names int, wordy boolean, slots array<struct<at:int,item:string>>"
 HITS = "id bigint, size int, hash bigint, at int, words array<string>"
 
 
@@ -155,10 +158,11 @@ def _item_windows(least_words: int):
 
     A window is read as it is, with placeholders for numbers and units, and
     with placeholders for names too; ``names`` has a bit for each place of those.
+    Windows with fewer than ``least_words`` plain words are only read as they are.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(),
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(),
                  pa.list_(pa.struct([("at", pa.int32()), ("item", pa.string())]))]
         for part in slices(batches):
             out = []
@@ -169,13 +173,13 @@ def _item_windows(least_words: int):
                             for least in (3, 1, 0)]
                 for i, (exact, typed, named) in enumerate(zip(*readings) if size else ()):
                     inside = kind[i:i + size].tolist()
-                    if inside.count(0) < least_words:
-                        continue
+                    wordy = sum(not k and w not in SIGNS for k, w in zip(inside, words[i:i + size])) >= least_words
                     slots = [{"at": k, "item": words[i + k]} for k in range(size) if inside[k]]
                     names = sum(1 << k for k in range(size) if inside[k] == 1)
-                    out += [(item, size, h, i, n, slots) for h, n in {exact: 0, typed: 0, named: names}.items()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 6, kinds)],
-                                  names=["id", "size", "hash", "at", "names", "slots"])
+                    readings_of = {exact: 0, typed: 0, named: names} if wordy else {exact: 0}
+                    out += [(item, size, h, i, n, wordy, slots) for h, n in readings_of.items()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 7, kinds)],
+                                  names=["id", "size", "hash", "at", "names", "wordy", "slots"])
 
     return run
 
@@ -228,12 +232,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     Windows at one displacement between document and item
     belong together.  They count when every placeholder value of the item
     stands for one value of the document and the other way round, and when
-    they are at least ``run`` windows or ``share`` of the item's.  ``verbatim``
+    they are at least ``run`` windows or ``share`` of the item's, or of those that
+    can match with other values.  ``verbatim``
     tells copies from re-parameterised questions.
 
-    Windows with fewer than ``least_words`` plain words say too little and are
-    left out, as are items made of such windows only.  Missing and empty texts
-    match nothing.  The benchmark's hashes go to the tasks in blocks of a
+    Windows with fewer than ``least_words`` plain words, as in sums and lists of
+    names, match only where every value is the item's own.  An item of one word
+    is found wherever the word stands.  Missing and empty texts match nothing.  The benchmark's hashes go to the tasks in blocks of a
     fixed size, so a benchmark of any size is searched whole.
     """
     items = stored(benchmark.where("text IS NOT NULL").selectExpr("CAST(item_id AS bigint) AS id", "text")
@@ -249,15 +254,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
         known = {n: (np.sort(np.array(list(h), np.int64).view(np.uint64)), sorted(m)) for n, (h, m) in sizes.items()}
         found = source.mapInArrow(_known_windows(known), HITS)
         hits = found if hits is None else hits.unionAll(found)
-    ours = items.selectExpr("id AS item_id", "size", "hash", "at AS item_at", "slots")
-    of_item = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("windows"))
+    ours = items.selectExpr("id AS item_id", "size", "hash", "at AS item_at", "wordy", "slots")
+    of_item = items.groupBy(F.col("id").alias("item_id")).agg(
+        F.countDistinct("at").alias("windows"), F.countDistinct(F.when(F.col("wordy"), F.col("at"))).alias("wordy"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.expr("transform(slots, s -> struct(s.item, words[s.at] AS doc))"))))
     aligned = (hits.withColumnRenamed("id", "doc_id").join(ours, ["size", "hash"])
                .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.countDistinct("item_at").alias("matched"), F.min("at").alias("token"), pairs.alias("slots"))
+               .agg(F.countDistinct("item_at").alias("matched"),
+                    F.countDistinct(F.when(F.col("wordy"), F.col("item_at"))).alias("matched_wordy"),
+                    F.min("at").alias("token"), pairs.alias("slots"))
                .where("size(array_distinct(slots.item)) = size(slots) AND size(array_distinct(slots.doc)) = size(slots)")
                .join(of_item, "item_id")
-               .where((F.col("matched") >= run) | (F.col("matched") >= share * F.col("windows"))))
+               .where((F.col("matched") >= run) | (F.col("matched") >= share * F.col("windows"))
+                      | (F.col("matched_wordy") > 0) & (F.col("matched_wordy") >= share * F.col("wordy"))))
     return (aligned.groupBy("doc_id", "item_id")
             .agg(F.max_by(F.struct("matched", "windows", "token", "slots"),
                           F.struct("matched", -F.col("shift"))).alias("best"))
