@@ -91,6 +91,15 @@ def test_items_of_few_words_are_found_with_their_own_values(spark):
     assert leaks(spark, items, texts) == {(0, 0): True, (3, 1): True}
 
 
+def test_values_may_become_equal_and_one_edit_costs_its_windows_only(spark):
+    # made-up questions
+    item = "A baker sells 12 loaves in the morning and 5 loaves in the evening, how many loaves are sold on that day?"
+    long = ("The tower has 90 steps and a bell that rings at noon. " + "Visitors walk up slowly because the stairs are narrow and "
+            "dark, and the guide tells them about the storm that once took the roof. It has 90 seats below.")
+    texts = [item.replace("12", "7").replace("5", "7"), long.replace("has 90 seats", "has 80 seats")]
+    assert leaks(spark, [item, long], texts) == {(0, 0): False, (1, 1): False}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up insults: stems with changing endings, among neutral filler
     r = np.random.default_rng(5)

@@ -230,8 +230,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     where the item has them: a capital in a document only says that a word may
     be one, and in a sentence without capitals every word may.
     Windows at one displacement between document and item
-    belong together.  They count when every placeholder value of the item
-    stands for one value of the document and the other way round, and when
+    belong together.  A value of the item must stand for one value of the
+    document; windows with a value that stands for several don't count.  An
+    item is found when
     they are at least ``run`` windows or ``share`` of the item's, or of those that
     can match with other values.  ``verbatim``
     tells copies from re-parameterised questions.
@@ -257,13 +258,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     ours = items.selectExpr("id AS item_id", "size", "hash", "at AS item_at", "wordy", "slots")
     of_item = items.groupBy(F.col("id").alias("item_id")).agg(
         F.countDistinct("at").alias("windows"), F.countDistinct(F.when(F.col("wordy"), F.col("at"))).alias("wordy"))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.expr("transform(slots, s -> struct(s.item, words[s.at] AS doc))"))))
+    pairs = F.expr("transform(slots, s -> struct(s.item, words[s.at] AS doc))")
     aligned = (hits.withColumnRenamed("id", "doc_id").join(ours, ["size", "hash"])
                .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.countDistinct("item_at").alias("matched"),
-                    F.countDistinct(F.when(F.col("wordy"), F.col("item_at"))).alias("matched_wordy"),
-                    F.min("at").alias("token"), pairs.alias("slots"))
-               .where("size(array_distinct(slots.item)) = size(slots) AND size(array_distinct(slots.doc)) = size(slots)")
+               .agg(F.collect_set(F.struct("item_at", "at", "wordy", pairs.alias("slots"))).alias("found"))
+               .withColumn("slots", F.array_sort(F.array_distinct(F.flatten("found.slots"))))
+               .withColumn("clash", F.expr("filter(slots, (s, i) -> get(slots, i - 1).item <=> s.item).item"))
+               .withColumn("found", F.expr("IF(size(clash) = 0, found, "
+                                           "filter(found, w -> NOT arrays_overlap(w.slots.item, clash)))"))
+               .select("doc_id", "item_id", "shift", "slots", F.size("found").alias("matched"),
+                       F.expr("size(filter(found, w -> w.wordy))").alias("matched_wordy"),
+                       F.array_min("found.at").alias("token"))
                .join(of_item, "item_id")
                .where((F.col("matched") >= run) | (F.col("matched") >= share * F.col("windows"))
                       | (F.col("matched_wordy") > 0) & (F.col("matched_wordy") >= share * F.col("wordy"))))
