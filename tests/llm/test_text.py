@@ -100,6 +100,13 @@ def test_values_may_become_equal_and_one_edit_costs_its_windows_only(spark):
     assert leaks(spark, [item, long], texts) == {(0, 0): False, (1, 1): False}
 
 
+def test_short_questions_are_found_behind_a_label(spark):
+    # made-up questions
+    texts = ["Question: What is the capital city of France?", "He asked (What is the capital city of Spain?)",
+             "Paris is the capital city of France."]
+    assert leaks(spark, ["What is the capital city of France?"], texts) == {(0, 0): True, (1, 0): False}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up insults: stems with changing endings, among neutral filler
     r = np.random.default_rng(5)

@@ -228,7 +228,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     placeholders.  Windows of 8 tokens (whole items if shorter) are joined by
     hash, as templates and as they are, without regard to case.  Names are
     where the item has them: a capital in a document only says that a word may
-    be one, and in a sentence without capitals every word may.
+    be one, and in a sentence without capitals every word may.  So an item's
+    first word is found after a colon or a quotation mark too.
     Windows at one displacement between document and item
     belong together.  A value of the item must stand for one value of the
     document; windows with a value that stands for several don't count.  An
