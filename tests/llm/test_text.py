@@ -57,6 +57,18 @@ def test_licences_in_odd_layouts(spark):
     assert got == [(0, "MIT"), (1, "MIT"), (5, "proprietary"), (5, "proprietary")]
 
 
+def test_each_gnu_header_gets_its_own_licence():
+    header = """ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {} Public
+ * License as published by the Free Software Foundation; either
+ * version {} of the License, or (at your option) any later version."""
+    scan = licenses.Scanner()
+    for name, *words in [("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"),
+                         ("LGPL-2.1", "library", "Lesser General", "2.1"), ("AGPL-3.0", "program", "Affero General", "3")]:
+        assert [m["license"] for m in scan(header.format(*words))] == [name]
+    assert [m["license"] for m in scan("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007")] == ["LGPL-3.0"]
+
+
 def test_questions_with_other_numbers_are_found_if_slots_agree(spark):
     # made-up questions
     item = "A farmer has 12 sheep and buys 5 more sheep, then sells 12 of them at the market in Leeds for 30 pounds each."

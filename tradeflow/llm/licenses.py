@@ -26,19 +26,50 @@ _ISC = """Permission to use, copy, modify, and/or distribute this software for a
 granted, provided that the above copyright notice and this permission notice appear in all copies."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
-_GPL3 = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+_GNU = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public
+License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
 later version."""
+_GNU_ONLY = """This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public
+License version {version} as published by the Free Software Foundation."""
+_CC0 = """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this
+work."""
+_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means."""
+_BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute,
+and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the
+Software is furnished to do so, all subject to the following:"""
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions:"""
+_EPL = """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/"""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
 the following conditions are met:"""
 
+#: (licence, kind, version, heading of the full text) of the GNU licences.
+GNU = (
+    ("GPL-2.0", "General", "2", "Version 2, June 1991"), ("GPL-3.0", "General", "3", "Version 3, 29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "Version 2, June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "Version 2.1, February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "Version 3, 29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "Version 3, 19 November 2007"),
+)
+
 #: (licence, text) of grants and short notices; a licence may have several.
 TEMPLATES = (
     ("MIT", _PERMISSION), ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
     ("ISC", _ISC), ("BSD", _BSD), ("BSD", "Licensed under the BSD 3-Clause License."),
     ("Apache-2.0", _APACHE), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", _GPL3), ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    *((name, text.format(work=work, kind=kind, version=version)) for name, kind, version, _ in GNU
+      for text in (_GNU, _GNU_ONLY) for work in ("program", "library")),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.")
+      for name, kind, version, _ in GNU),
+    *((name, f"GNU {kind} Public License {heading}") for name, kind, _, heading in GNU),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("CC0-1.0", _CC0), ("CC0-1.0", "Licensed under CC0 1.0."), ("Unlicense", _UNLICENSE),
+    ("BSL-1.0", _BOOST), ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", _ZLIB), ("EPL-2.0", _EPL),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
