@@ -69,6 +69,14 @@ def test_each_gnu_header_gets_its_own_licence():
     assert [m["license"] for m in scan("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007")] == ["LGPL-3.0"]
 
 
+def test_notices_inside_longer_sentences():
+    scan = licenses.Scanner()
+    for text in ("This project is released under the MIT License.", "The tool was released under\nthe MIT License in May."):
+        assert [(m["license"], text[m["start"]:][:m["length"]].split()) for m in scan(text)] == [
+            ("MIT", "released under the MIT License".split())]
+    assert scan("Licensed under CC BY-SA 3.0.") == []
+
+
 def test_questions_with_other_numbers_are_found_if_slots_agree(spark):
     # made-up questions
     item = "A farmer has 12 sheep and buys 5 more sheep, then sells 12 of them at the market in Leeds for 30 pounds each."

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -84,11 +85,13 @@ def words_of(text: str) -> list[str]:
 
 
 class Scanner:
-    """Finds templates in texts: blocks of neighbouring lines or sentences that share bigrams with a template."""
+    """Finds templates in texts: blocks of neighbouring lines or sentences, and runs of words anywhere."""
 
     def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, threshold: float = 0.8):
         self.threshold = threshold
-        self.templates = [(name, Counter(zip(w, w[1:]))) for name, w in ((n, words_of(t)) for n, t in templates)]
+        worded = [(name, words_of(text)) for name, text in templates]
+        self.templates = [(name, Counter(zip(w, w[1:]))) for name, w in worded]
+        self.numbers = [{x for x in w if x.replace(".", "").isdigit()} for _, w in worded]
         self.sizes = [b.total() for _, b in self.templates]
         self.holders: dict[tuple[str, str], list[int]] = {}
         for k, (_, bigrams) in enumerate(self.templates):
@@ -102,11 +105,52 @@ class Scanner:
             return 0.0
         return 2 * (self.templates[k][1] & bigrams).total() / both
 
+    def dense(self, words: list[str]) -> dict[int, list[tuple[int, int]]]:
+        """Places of the bigrams shared with each template that could reach the threshold, as (first, stop) runs of places.
+
+        A match of a template of n bigrams shares at least n*t/(2-t) of them, within n*(2-t)/t.
+        """
+        places: dict[int, list[int]] = {}
+        for i, b in enumerate(zip(words, words[1:])):
+            if b in self.holders:
+                for k in self.holders[b]:
+                    places.setdefault(k, []).append(i)
+        ratio, found = self.threshold / (2 - self.threshold), {}
+        for k, at in places.items():
+            least, most = max(1, math.ceil(self.sizes[k] * ratio - 1e-9)), self.sizes[k] / ratio + 1e-9
+            starts = [(a, [p for p in at[j:j + math.ceil(most)] if p - a < most])
+                      for j, (a, b) in enumerate(zip(at, at[least - 1:])) if b - a < most]
+            if starts:
+                found[k] = starts
+        return found
+
+    def runs(self, text: str) -> Iterator[tuple]:
+        """The closest run of words from each place on, as (-dice, start, stop, licence).
+
+        A run must have the template's numbers, else it could end before another version.
+        """
+        spans = [m.span() for m in WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        for k, starts in self.dense(words).items():
+            name, bigrams = self.templates[k]
+            for first, places in starts:
+                seen: Counter = Counter()
+                shared, best = 0, (0.0, 0)
+                for p in places:
+                    b = words[p], words[p + 1]
+                    seen[b] += 1
+                    shared += seen[b] <= bigrams[b]
+                    best = max(best, (2 * shared / (self.sizes[k] + p - first + 1), p))
+                if best[0] >= self.threshold and self.numbers[k].issubset(words[first:best[1] + 2]):
+                    yield -best[0], spans[first][0], spans[best[1] + 1][1], name
+
     def __call__(self, text: str) -> list[dict]:
         """The (license, start, length, dice) of each match; where matches overlap, the closest stays."""
+        if not self.dense(words_of(text)):
+            return []
         breaks = [(0, 0), *((m.start(), m.end()) for m in BREAK.finditer(text)), (len(text), len(text))]
         parts = [(a, b, words_of(text[a:b])) for (_, a), (b, _) in zip(breaks, breaks[1:])]
-        found = []
+        found = [(d, 1, start, stop, name) for d, start, stop, name in self.runs(text)]
         for i, (start, _, words) in enumerate(parts):
             shares = Counter(k for b in zip(words, words[1:]) if b in self.holders for k in self.holders[b])
             for k in (k for k, n in shares.items() if 2 * n >= len(words) - 1):
@@ -117,11 +161,11 @@ class Scanner:
                         break
                     dice = self.coefficient(k, Counter(zip(block, block[1:])))
                     if dice >= self.threshold:
-                        found.append((-dice, start, stop, self.templates[k][0]))
+                        found.append((-dice, 0, start, stop, self.templates[k][0]))
         kept: list[tuple] = []
-        for match in sorted(found):
-            if not any(match[1] < stop and start < match[2] for _, start, stop, _ in kept):
-                kept.append(match)
+        for dice, _, *match in sorted(found):  # of equals, whole lines and sentences come first
+            if not any(match[0] < stop and start < match[1] for _, start, stop, _ in kept):
+                kept.append((dice, *match))
         return [{"license": name, "start": start, "length": stop - start, "dice": -d}
                 for d, start, stop, name in sorted(kept, key=lambda m: m[1])]
 
@@ -133,7 +177,8 @@ def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLA
     Texts are read whole, line by line and sentence by sentence.  Blocks of
     neighbouring ones are compared with the templates that their size allows:
     with t as threshold, a block of n bigrams can only match templates of
-    n*t/(2-t) to n*(2-t)/t bigrams.  Bigrams count as often as they occur.
+    n*t/(2-t) to n*(2-t)/t bigrams.  Runs of words inside longer sentences, or
+    across lines, are compared in the same way.  Bigrams count as often as they occur.
     Documents without a match, missing and empty texts give no row.
     """
     templates = tuple(templates)
