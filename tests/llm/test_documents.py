@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tradeflow.llm import exact_dedup, fill_in_middle, resampling
 from tradeflow.session import run_folder
 
@@ -127,3 +128,10 @@ def test_resampling_equals_brute_force(spark, longest):
 def test_resampling_nothing(spark):
     bench = spark.createDataFrame([], "item_id bigint, text string")
     assert resampling.resampled(docs(spark, []), bench).count() == 0
+
+
+def test_copies_in_a_single_file(spark):
+    base = data_dir("sf0.01")
+    got = exact_dedup.exact_groups(spark, base)
+    rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text").collect()]
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in got.collect()) == copies_by_brute_force(rows)

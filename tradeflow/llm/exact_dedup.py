@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.common import stored
 from tradeflow.session import run_folder
+from tradeflow.sources.paths import is_file
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Characters that don't count when texts are compared.
@@ -58,8 +59,12 @@ def take_in(spark: SparkSession, documents: str, index: str, digest: Callable[[C
         own.conf.set(key, spark.conf.get(key))
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     own.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
-    source = own.readStream.schema(spark.read.parquet(documents).select("doc_id", "text").schema)
-    arriving = located(source.option("maxBytesPerTrigger", bytes_at_once).parquet(documents), digest)
+    source = (own.readStream.option("maxBytesPerTrigger", bytes_at_once)
+              .schema(spark.read.parquet(documents).select("doc_id", "text").schema))
+    if is_file(spark, documents):  # streams read folders
+        folder, _, name = documents.rpartition("/")
+        source, documents = source.option("pathGlobFilter", name), folder
+    arriving = located(source.parquet(documents), digest)
     groups = arriving.groupBy("digest").agg(F.min("own").alias("first"), F.count("*").alias("n"))
     (groups.writeStream.format("noop").outputMode("update").option("checkpointLocation", index)
      .trigger(availableNow=True).start().awaitTermination())
