@@ -90,6 +90,26 @@ def test_string_removal_equals_brute_force(spark, often):
     assert got == removed_by_brute_force(texts, 100)
 
 
+def test_repeated_rows_keep_their_text(spark):
+    """A row that comes twice is one document, not a copy of itself."""
+    texts = [prose(30, 90), prose(31, 90), None, "\n".join(prose(s, 30) for s in (32, 33, 34))]
+    frame = docs(spark, texts)
+    twice = frame.unionAll(frame)
+    for find in (suffix_dedup.repeated_strings, chunk_dedup.repeated_chunks, line_dedup.repeated_runs):
+        assert [r.n_removed for r in cut_text(twice, find(twice)).collect()] == [0] * 8
+    groups = simhash.near_duplicates(twice).collect()
+    assert len(groups) == 8 and all(r.component_id == r.doc_id for r in groups)
+
+
+def test_no_rows_give_no_rows(spark):
+    none = docs(spark, [])
+    for find in (suffix_dedup.repeated_strings, chunk_dedup.repeated_chunks, line_dedup.repeated_runs):
+        assert cut_text(none, find(none)).count() == 0
+    assert simhash.near_duplicates(none).count() == 0
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")
+    assert embedding_dedup.near_vectors(vectors).count() == 0
+
+
 def test_chunks_are_found_again_after_an_insertion(spark):
     passage = prose(5, 120)
     texts = [passage, prose(6, 40) + "\n" + passage + prose(7, 3), prose(8, 200), None, "", "a" * 5000]
@@ -154,11 +174,11 @@ def test_vector_links_equal_brute_force(spark, block):
     centres = r.standard_normal((4, 16))
     rows = [(i, (centres[i % 4] + 0.12 * r.standard_normal(16)).tolist(), i % 2) for i in range(40)]
     rows += [(40, rows[0][1], 0), (41, rows[0][1], 1), (42, rows[0][1], None), (43, None, 0), (44, [0.0] * 16, 0),
-             (45, [float("nan")] + [1.0] * 15, 0), (46, [], 0), (47, [1.0, 2.0], 0), (48, [None, 1.0], 0)]
+             (1, rows[1][1], 1), (45, [float("nan")] + [1.0] * 15, 0), (46, [], 0), (47, [1.0, 2.0], 0), (48, [None, 1.0], 0)]
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept)
-           for r in embedding_dedup.near_vectors(frame, tables=40, bits=6, block=block).collect()}
-    good = [(i, np.array(e), k) for i, e, k in rows if i < 42]
+           for r in embedding_dedup.near_vectors(frame, recall=0.999999, block=block).collect()}
+    good = [(i, np.array(e), k) for i, e, k in rows[:42]]
     links = [(i, j) for i, a, k in good for j, b, m in good
              if j < i and k == m and a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.93]
     want, count = roots(links, range(49)), {i: sum(i in link for link in links) for i in range(49)}

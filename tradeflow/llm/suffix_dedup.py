@@ -166,7 +166,7 @@ def _repeats(length: int):
                 by_text.setdefault(m["strip"], []).append((m["doc_id"], m["at"]))
             alone = len(by_text) == 1 and not group[0]["twice"]
             for strip, places in by_text.items():
-                places.sort()
+                places = sorted(set(places))  # a repeated row has the same places, not further ones
                 for doc_id, at in places[1:]:
                     yield doc_id, at, at + len(strip)
                 if not alone:  # else there is nothing to compare the strip with
@@ -274,7 +274,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, often: int = OFTEN)
     strips finds equal strings.  Anchors with more than ``often`` places are
     resolved by hashes of their single strings, which Spark aggregates.
     Texts shorter than ``length``, missing ones among them, lose nothing.
-    Rows that repeat a doc_id must repeat its text.
+    Rows that repeat a doc_id must repeat its text; they count as one document.
+    No documents give no rows.
     """
     source = texts(docs)
     marked = stored(source.mapInArrow(
