@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,15 @@ from tradeflow.llm.graph import connected_components, stars
 
 #: Vectors of one bucket that are compared in one task; larger buckets are split into pairs of blocks.
 BLOCK = 4096
+#: Cosines worked out at once.
+AT_ONCE = 1 << 21
+
+
+def table_plan(vectors: int, threshold: float, recall: float = 0.98) -> tuple[int, int]:
+    """(tables, bits) for a label with so many vectors: few to a bucket, and a pair at the threshold meets with ``recall``."""
+    bits = max(8, vectors.bit_length() - 1)
+    together = (1 - math.acos(threshold) / math.pi) ** bits
+    return math.ceil(math.log(1 - recall) / math.log1p(-together)), bits
 
 
 def hyperplanes(dims: int, tables: int, bits: int) -> np.ndarray:
@@ -54,60 +64,75 @@ def _links(threshold: float, tables: int, bits: int):
     A pair counts in the first table only in which both share a bucket, so
     nothing is counted twice and no table of pairs is needed.
     """
-    def compare(nth: int, node, copies, vectors, side) -> Iterator[tuple]:
-        keys = signatures(vectors, tables, bits)
-        counts, a, b = np.zeros(len(node), np.int64), [node[:0]], [node[:0]]
-        for start in range(0, len(node), 512):
-            i, j = np.nonzero(vectors[start:start + 512] @ vectors[start:].T >= threshold)
-            i, j = i + start, j + start
-            keep = (i < j) & ((side[i] != side[j]) | (side[i] == 2))
-            i, j = i[keep], j[keep]
-            keep = (keys[i] == keys[j]).argmax(1) == nth
-            i, j = i[keep], j[keep]
-            np.add.at(counts, i, copies[j])
-            np.add.at(counts, j, copies[i])
-            x, y = stars(np.concatenate([*a, node[i]]), np.concatenate([*b, node[j]]))
-            a, b = [x], [y]
-        linked = np.flatnonzero(counts)
-        yield from zip(node[linked].tolist(), [None] * len(linked), counts[linked].tolist())
-        yield from zip(a[0].tolist(), b[0].tolist(), [0] * len(a[0]))
+    def pairs(vectors: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of near pairs; each row of ``at`` has the places of one unit."""
+        units, size = at.shape
+        for k in range(0, units, most := max(1, AT_ONCE // size ** 2)):
+            some = at[k:k + most]
+            for start in range(0, size, 512):
+                near = vectors[some[:, start:start + 512]] @ vectors[some[:, start:]].transpose(0, 2, 1) >= threshold
+                u, i, j = np.nonzero(near)
+                ahead = i < j
+                yield some[u[ahead], i[ahead] + start], some[u[ahead], j[ahead] + start]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for k in range(batch.num_rows):
-                members = batch.column("members").slice(k, 1).flatten()
-                rows += compare(batch.column("nth")[k].as_py(), members.field("node").to_numpy(),
-                                members.field("copies").to_numpy(), matrix(members.field("embedding")),
-                                members.field("side").to_numpy())
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 3,
+            members, nth = batch.column("members"), batch.column("nth").to_numpy()
+            flat, sizes = members.flatten(), np.diff(members.offsets.to_numpy())
+            dims = np.diff(flat.field("embedding").offsets.to_numpy())
+            node, copies, side = (flat.field(c).to_numpy() for c in ("node", "copies", "side"))
+            begin, counts, a, b = np.cumsum(sizes) - sizes, np.zeros(len(node), np.int64), [node[:0]], [node[:0]]
+            width = dims[begin]
+            for n in np.unique(width):  # vectors of one length are the rows of a matrix
+                own = np.flatnonzero(dims == n)
+                vectors = matrix(flat.field("embedding").take(pa.array(own)))
+                keys, table = signatures(vectors, tables, bits), np.repeat(nth, sizes)[own]
+                for size in np.unique(sizes[width == n]):
+                    at = np.searchsorted(own, begin[(width == n) & (sizes == size)])[:, None] + np.arange(size)
+                    for i, j in pairs(vectors, at):
+                        keep = (side[own[i]] != side[own[j]]) | (side[own[i]] == 2)
+                        i, j = i[keep], j[keep]
+                        keep = (keys[i] == keys[j]).argmax(1) == table[i]
+                        i, j = own[i[keep]], own[j[keep]]
+                        np.add.at(counts, i, copies[j])
+                        np.add.at(counts, j, copies[i])
+                        x, y = stars(np.concatenate([*a, node[i]]), np.concatenate([*b, node[j]]))
+                        a, b = [x], [y]
+            linked = np.flatnonzero(counts)
+            none = pa.nulls(len(linked), pa.int64())
+            yield pa.record_batch([pa.array(node[linked]), none, pa.array(counts[linked])], names=["a", "b", "n"])
+            yield pa.record_batch([pa.array(a[0]), pa.array(b[0]), pa.array(np.zeros(len(a[0]), np.int64))],
                                   names=["a", "b", "n"])
 
     return run
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.93, tables: int = 16, bits: int = 12,
-                 block: int = BLOCK) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.98, block: int = BLOCK) -> DataFrame:
     """(vec_id, n_links, component_id, kept) per row of (vec_id, embedding, label).
 
     Vectors are compared within a label by cosine; those at ``threshold`` or
     above are linked.  Equal vectors collapse to one class first.  A class
-    meets others in ``tables`` buckets, keyed by ``bits`` hyperplanes each; with
-    the defaults a pair at 0.93 meets with a probability of 0.98, a closer one
-    more surely.  More vectors need more bits, and then more tables.  Buckets
-    above ``block`` classes are compared whole, as pairs of blocks in different tasks.
+    meets others in the buckets of several tables, keyed by random hyperplanes.
+    Their numbers follow from the size of the largest label, so that buckets
+    stay small; a pair at the threshold meets with a probability of ``recall``,
+    a closer one more surely.  Buckets above ``block`` classes are compared
+    whole, as pairs of blocks in different tasks.
 
     A vector links with nothing if its label is missing, or if it is missing,
     empty, zero or holds a missing or non-finite number; it is its own
-    component.  Vectors of different lengths never link.
+    component.  Vectors of different lengths never link.  Rows that repeat a
+    vec_id and its vector count as one vector.  No vectors give no rows.
     """
     valid = F.expr("""label IS NOT NULL AND size(embedding) > 0
         AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))
         AND exists(embedding, x -> x != 0)""")
     rows = vectors.select("vec_id", "label", "embedding", F.coalesce(valid, F.lit(False)).alias("valid"))
     groups = ["label", "embedding"]
-    classes = stored(rows.where("valid").groupBy(*groups).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
+    classes = stored(rows.where("valid").groupBy(*groups).agg(F.min("vec_id").alias("node"),
+                                                            F.count_distinct("vec_id").alias("copies")),
                      "vectors")
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    tables, bits = table_plan(largest, threshold, recall)
     kind = classes.schema["embedding"].dataType.simpleString()
     placed = classes.select("node", "copies", "label", "embedding").mapInArrow(
         _keys(tables, bits), f"node bigint, copies bigint, label {classes.schema['label'].dataType.simpleString()}, "
