@@ -22,6 +22,8 @@ RECORD = ("page_id bigint, url string, record_type string, refers_to bigint, pay
 DATE = "2000-01-01T00:00:00Z"
 #: Ranges closer than GAP are read together, up to MOST bytes at once.
 GAP, MOST = 64 << 10, 8 << 20
+#: Bytes of records that a task reads.
+SHARE = 32 << 20
 
 
 def digest(payload: bytes) -> str:
@@ -67,8 +69,8 @@ def parse(raw: bytes) -> dict:
 
 
 def _folder(uri: str) -> tuple[FileSystem, str]:
-    """The store behind a folder's URI or absolute path."""
-    return FileSystem.from_uri(uri)
+    """The store behind a folder's URI or absolute path; Hadoop's names for S3 mean the same store."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
 
 
 def _write(folder: str, file_bytes: int):
@@ -105,6 +107,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, file_byte
     Each attempt of a task writes files of its own, and the index holds the
     records of finished attempts only, so repeated tasks leave no double
     records.  Missing html is an empty payload; a missing url stays missing.
+    Rows that repeat a page_id are written each.  No pages give an empty index.
     """
     keyed = pages.select("page_id", "url", "html", F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256).alias("key"))
     first = keyed.groupBy("key").agg(F.min("page_id").alias("least"))
@@ -148,9 +151,10 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` (all of one written, or a selection) names, checked against their digests.
 
     Ranges are sorted by file and offset, and neighbours are read together.
-    A revisit has no payload of its own; ``refers_to`` names the page that has it.
+    The number of tasks follows the records' size, not the index's.  A revisit has no payload of its own; ``refers_to`` names the page that has it.
     """
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions(
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // SHARE
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions(
         "file", "offset")
     return ordered.mapInArrow(_read(folder), RECORD)
 
