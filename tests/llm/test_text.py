@@ -1,6 +1,10 @@
 """Scans, filters, archives and packing: round trips, held-out accuracy and cases worked out by hand."""
 
 import os
+import random
+import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -77,6 +81,64 @@ def test_notices_inside_longer_sentences():
     assert scan("Licensed under CC BY-SA 3.0.") == []
 
 
+def test_short_tags_are_licences():
+    scan = licenses.Scanner()
+    tags = {"// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+            "/* SPDX-License-Identifier: BSD-3-Clause */": "BSD", "SPDX-License-Identifier: Other-1.0": None}
+    assert {t: next((m["license"] for m in scan(t)), None) for t in tags} == tags
+
+
+def closest_by_brute_force(text, templates, threshold=0.8):
+    """Dice with every template of every block of lines, and of every run of words that begins and ends with a shared bigram."""
+    spans = [m.span() for m in licenses.WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in spans]
+    lines = [(m.start(), m.end()) for m in re.finditer(r"[^\n]+", text)]
+    found = []
+    for name, template in templates:
+        wanted = licenses.words_of(template)
+        wanted = Counter(zip(wanted, wanted[1:]))
+
+        def dice(a, b):
+            run = Counter(zip(words[a:b], words[a + 1:b]))
+            return 2 * (run & wanted).total() / (run.total() + wanted.total())
+
+        shared = [i for i, b in enumerate(zip(words, words[1:])) if b in wanted]
+        for a in shared:
+            best, stop = max((dice(a, b + 2), b + 2) for b in shared if b >= a)
+            if best >= threshold:
+                found.append((-best, 1, spans[a][0], spans[stop - 1][1], name))
+        for i, (start, _) in enumerate(lines):
+            for _, stop in lines[i:]:
+                inside = [k for k, (a, b) in enumerate(spans) if start <= a and b <= stop]
+                if inside and (d := dice(inside[0], inside[-1] + 1)) >= threshold:
+                    found.append((-d, 0, start, stop, name))
+    kept = []
+    for d, _, start, stop, name in sorted(found):
+        if all(stop <= a or b <= start for a, b, _, _ in kept):
+            kept.append((start, stop, name, -d))
+    return sorted(kept)
+
+
+def test_scan_equals_brute_force():
+    r = random.Random(4)
+    templates = [("A", "use copy and modify the work for any purpose"), ("B", "copy the work freely"), ("C", "use copy and sell")]
+    pool = "use copy and modify the work for any purpose freely sell it".split()
+    scan = licenses.Scanner(templates)
+    for _ in range(300):
+        text = "\n".join(" ".join(r.choices(pool, k=r.randint(1, 6)) if r.random() < 0.5 else
+                                  r.choice(templates)[1].split()[:r.randint(3, 9)]) for _ in range(r.randint(1, 6)))
+        assert [(m["start"], m["start"] + m["length"], m["license"], m["dice"]) for m in scan(text)] == closest_by_brute_force(
+            text, templates)
+
+
+def test_scan_time_follows_the_length():
+    scan = licenses.Scanner()
+    start = time.process_time()
+    assert scan("of the software\n" * 60_000) == []
+    assert len(scan("All rights reserved.\n" * 40_000)) == 40_000
+    assert time.process_time() - start < 60
+
+
 def test_questions_with_other_numbers_are_found_if_slots_agree(spark):
     # made-up questions
     item = "A farmer has 12 sheep and buys 5 more sheep, then sells 12 of them at the market in Leeds for 30 pounds each."

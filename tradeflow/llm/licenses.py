@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -76,6 +77,12 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("proprietary", "All rights reserved."),
+    *((name, f"SPDX-License-Identifier: {tag}") for name, tags in (
+        ("MIT", "MIT"), ("ISC", "ISC"), ("BSD", "BSD-2-Clause BSD-3-Clause"), ("Apache-2.0", "Apache-2.0"),
+        *((gnu[0], " ".join(f"{gnu[0]}{end}" for end in ("", "-only", "-or-later"))) for gnu in GNU),
+        ("CC0-1.0", "CC0-1.0"), ("Unlicense", "Unlicense"), ("BSL-1.0", "BSL-1.0"), ("Zlib", "Zlib"), ("EPL-2.0", "EPL-2.0"),
+        ("MPL-2.0", "MPL-2.0"), ("CC-BY-4.0", "CC-BY-4.0"), ("CC-BY-SA-4.0", "CC-BY-SA-4.0"), ("CC-BY-NC-4.0", "CC-BY-NC-4.0"),
+    ) for tag in tags.split()),
 )
 
 
@@ -98,76 +105,101 @@ class Scanner:
             for b in bigrams:
                 self.holders.setdefault(b, []).append(k)
 
-    def coefficient(self, k: int, bigrams: Counter) -> float:
-        """Dice coefficient with template k, or 0 where the sizes alone rule the threshold out."""
-        both = self.sizes[k] + bigrams.total()
-        if 2 * min(self.sizes[k], both - self.sizes[k]) < self.threshold * both:
-            return 0.0
-        return 2 * (self.templates[k][1] & bigrams).total() / both
+    def bounds(self, k: int) -> tuple[int, float]:
+        """The fewest bigrams that a match shares with template k, and the most that it has.
 
-    def dense(self, words: list[str]) -> dict[int, list[tuple[int, int]]]:
-        """Places of the bigrams shared with each template that could reach the threshold, as (first, stop) runs of places.
+        With t as threshold and n bigrams in the template these are n*t/(2-t) and n*(2-t)/t.
+        """
+        ratio = self.threshold / (2 - self.threshold)
+        return max(1, math.ceil(self.sizes[k] * ratio - 1e-9)), self.sizes[k] / ratio + 1e-9
+
+    def dense(self, words: list[str]) -> dict[int, tuple[list[int], list[int]]]:
+        """Places of the bigrams shared with each template that could match, and those of them where a match could begin.
 
-        A match of a template of n bigrams shares at least n*t/(2-t) of them, within n*(2-t)/t.
+        From there on, within the greatest size, enough of the template's
+        bigrams follow, each counted as often as the template has it.
         """
         places: dict[int, list[int]] = {}
         for i, b in enumerate(zip(words, words[1:])):
             if b in self.holders:
                 for k in self.holders[b]:
                     places.setdefault(k, []).append(i)
-        ratio, found = self.threshold / (2 - self.threshold), {}
+        found = {}
         for k, at in places.items():
-            least, most = max(1, math.ceil(self.sizes[k] * ratio - 1e-9)), self.sizes[k] / ratio + 1e-9
-            starts = [(a, [p for p in at[j:j + math.ceil(most)] if p - a < most])
-                      for j, (a, b) in enumerate(zip(at, at[least - 1:])) if b - a < most]
+            (least, most), bigrams = self.bounds(k), self.templates[k][1]
+            if len(at) < least:
+                continue
+            seen, shared, ahead, starts = Counter(), 0, 0, []
+            for first in at:
+                while ahead < len(at) and at[ahead] - first < most:
+                    b = words[at[ahead]], words[at[ahead] + 1]
+                    seen[b] += 1
+                    shared += seen[b] <= bigrams[b]
+                    ahead += 1
+                if shared >= least:
+                    starts.append(first)
+                b = words[first], words[first + 1]
+                shared -= seen[b] <= bigrams[b]
+                seen[b] -= 1
             if starts:
-                found[k] = starts
+                found[k] = at, starts
         return found
 
-    def runs(self, text: str) -> Iterator[tuple]:
-        """The closest run of words from each place on, as (-dice, start, stop, licence).
+    def grown(self, k: int, words: list[str], first: int, stops: Iterable[int]) -> Iterator[tuple[float, int]]:
+        """(dice, stop) of the run of words from ``first`` to each of the rising ``stops``, as long as its size allows a match."""
+        most, bigrams = self.bounds(k)[1], self.templates[k][1]
+        seen, shared, at = Counter(), 0, first
+        for stop in stops:
+            if stop - 1 - first > most:
+                return
+            for at in range(at, stop - 1):
+                b = words[at], words[at + 1]
+                if b in bigrams:
+                    seen[b] += 1
+                    shared += seen[b] <= bigrams[b]
+            at = max(first, stop - 1)
+            yield 2 * shared / (self.sizes[k] + max(0, stop - 1 - first)), stop
 
-        A run must have the template's numbers, else it could end before another version.
+    def matches(self, text: str) -> Iterator[tuple]:
+        """(-dice, kind, start, stop, licence) of the closest run from each place on, and of blocks of lines and sentences.
+
+        A run inside a line or sentence must have the template's numbers, else it could end before another version.
         """
+        if not self.dense(words_of(text)):
+            return
         spans = [m.span() for m in WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in spans]
-        for k, starts in self.dense(words).items():
-            name, bigrams = self.templates[k]
-            for first, places in starts:
-                seen: Counter = Counter()
-                shared, best = 0, (0.0, 0)
-                for p in places:
-                    b = words[p], words[p + 1]
-                    seen[b] += 1
-                    shared += seen[b] <= bigrams[b]
-                    best = max(best, (2 * shared / (self.sizes[k] + p - first + 1), p))
-                if best[0] >= self.threshold and self.numbers[k].issubset(words[first:best[1] + 2]):
-                    yield -best[0], spans[first][0], spans[best[1] + 1][1], name
+        dense = self.dense(words)
+        breaks = [(0, 0), *(m.span() for m in BREAK.finditer(text)), (len(text), len(text))]
+        parts = [(a, b) for (_, a), (b, _) in zip(breaks, breaks[1:])]
+        begins = [a for a, _ in spans]
+        cuts = [bisect_left(begins, a) for a, _ in parts] + [len(words)]
+        for k, (at, starts) in dense.items():
+            name, most = self.templates[k][0], self.bounds(k)[1]
+            for first in starts:
+                near = at[bisect_left(at, first):bisect_left(at, first + most)]
+                dice, stop = max(self.grown(k, words, first, (p + 2 for p in near)))
+                if dice >= self.threshold and self.numbers[k].issubset(words[first:stop]):
+                    yield -dice, 1, spans[first][0], spans[stop - 1][1], name
+            for i, (start, _) in enumerate(parts):
+                first = bisect_left(starts, cuts[i])
+                if first == len(starts) or starts[first] - cuts[i] >= most:
+                    continue
+                inside = bisect_left(at, cuts[i + 1] - 1) - bisect_left(at, cuts[i])
+                if inside and 2 * inside >= cuts[i + 1] - cuts[i] - 1:
+                    sized = self.grown(k, words, cuts[i], (cuts[j] for j in range(i + 1, len(cuts))))
+                    for j, (dice, _) in enumerate(sized, i):
+                        if dice >= self.threshold:
+                            yield -dice, 0, start, parts[j][1], name
 
     def __call__(self, text: str) -> list[dict]:
         """The (license, start, length, dice) of each match; where matches overlap, the closest stays."""
-        if not self.dense(words_of(text)):
-            return []
-        breaks = [(0, 0), *((m.start(), m.end()) for m in BREAK.finditer(text)), (len(text), len(text))]
-        parts = [(a, b, words_of(text[a:b])) for (_, a), (b, _) in zip(breaks, breaks[1:])]
-        found = [(d, 1, start, stop, name) for d, start, stop, name in self.runs(text)]
-        for i, (start, _, words) in enumerate(parts):
-            shares = Counter(k for b in zip(words, words[1:]) if b in self.holders for k in self.holders[b])
-            for k in (k for k, n in shares.items() if 2 * n >= len(words) - 1):
-                block: list[str] = []
-                for _, stop, more in parts[i:]:
-                    block += more
-                    if self.threshold * (len(block) - 1) > (2 - self.threshold) * self.sizes[k]:
-                        break
-                    dice = self.coefficient(k, Counter(zip(block, block[1:])))
-                    if dice >= self.threshold:
-                        found.append((-dice, 0, start, stop, self.templates[k][0]))
         kept: list[tuple] = []
-        for dice, _, *match in sorted(found):  # of equals, whole lines and sentences come first
-            if not any(match[0] < stop and start < match[1] for _, start, stop, _ in kept):
-                kept.append((dice, *match))
-        return [{"license": name, "start": start, "length": stop - start, "dice": -d}
-                for d, start, stop, name in sorted(kept, key=lambda m: m[1])]
+        for dice, _, start, stop, name in sorted(self.matches(text)):  # of equals, whole lines and sentences come first
+            at = bisect_left(kept, (stop,))
+            if not at or kept[at - 1][1] <= start:
+                kept.insert(at, (start, stop, name, -dice))
+        return [{"license": name, "start": start, "length": stop - start, "dice": dice} for start, stop, name, dice in kept]
 
 
 def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES,
@@ -179,7 +211,8 @@ def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLA
     with t as threshold, a block of n bigrams can only match templates of
     n*t/(2-t) to n*(2-t)/t bigrams.  Runs of words inside longer sentences, or
     across lines, are compared in the same way.  Bigrams count as often as they occur.
-    Documents without a match, missing and empty texts give no row.
+    Documents without a match, missing and empty texts give no row; repeated
+    rows are searched each.  Time grows with a text's length, whatever it repeats.
     """
     templates = tuple(templates)
 
