@@ -9,6 +9,7 @@ failed stage starts again from the one before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeflow.llm import decontamination, line_dedup, packing, simhash, toxicity
 from tradeflow.llm.common import cut_documents, stored, table
@@ -32,8 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = decontamination.contaminated(docs, table(spark, base, "benchmark"))
+    """Documents that contain no benchmark item; items of less than three words say too little to drop a document."""
+    items = table(spark, base, "benchmark").where(F.size(F.split(F.trim("text"), r"\s+")) >= 3)
+    leaks = decontamination.contaminated(docs, items)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
