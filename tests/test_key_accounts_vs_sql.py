@@ -43,9 +43,8 @@ def test_weekly_fact_reconciles_with_control_totals(spark, sf_dir):
 
 def test_fact_control_totals_equal_flow_control_totals(spark, sf_dir):
     from tradeflow.sources import sinks
-    from tradeflow.sources.sinks import table_dir
     K.weekly_key_account_fact(spark, sf_dir)
-    written = spark.read.parquet(table_dir(spark, sinks.for_source("weekly_control_totals", sf_dir))).where("week_start = '2024-08-04'")
+    written = sinks.read_partitions(spark, sinks.for_source("weekly_control_totals", sf_dir)).where("week_start = '2024-08-04'")
     direct = K.control_totals_of(K.weekly_flows(spark, sf_dir, "2024-08-14"))
     cols = ["dist_code", "confirm", "flow", "lines", "total"]
     assert sorted(map(tuple, written.select(*cols).collect()), key=str) == \

@@ -2,15 +2,16 @@
 
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.conftest import SCALES, data_dir
 from tests.oracle import assert_same, duck
 from tradeflow.plans import publishing as P
-from tradeflow.plans import stock
+from tradeflow.plans import quality, stock
 from tradeflow.session import new_run_id
-from tradeflow.sources import sinks
+from tradeflow.sources import journal, sinks
 from tradeflow.sources.tables import SCHEMAS
 
 CASES = [
@@ -21,6 +22,7 @@ CASES = [
     (P.period_reload, P.PERIOD_RELOAD_SQL),
     (P.regional_sales_extract, P.REGIONAL_SALES_EXTRACT_SQL),
     (P.retailer_snapshot, P.RETAILER_SNAPSHOT_SQL),
+    (P.line_withdrawal, P.LINE_WITHDRAWAL_SQL),
     (P.curated_publish, P.CURATED_PUBLISH_SQL),
 ]
 
@@ -68,8 +70,7 @@ def test_period_reload_twice_same_and_other_months_untouched(spark, sf_dir):
     b = sorted(map(tuple, P.period_reload(spark, sf_dir, 2024, 8).collect()))
     c = sorted(map(tuple, P.period_reload(spark, sf_dir, 2024, 8).collect()))
     assert b == c
-    from tradeflow.sources.sinks import table_dir
-    july = spark.read.parquet(table_dir(spark, sinks.for_source("daily_sales", sf_dir))).where("year = 2024 AND month = 7")
+    july = sinks.read_partitions(spark, sinks.for_source("daily_sales", sf_dir)).where("year = 2024 AND month = 7")
     assert sorted(map(tuple, july.select("year", "month", "invoice_date", "dist_code", "sku", "qty", "value",
                                          "lines").collect())) == a
 
@@ -102,7 +103,7 @@ def test_reruns_leave_history_and_audit_unchanged(spark, sf_dir):
         sizes = []
         for _ in range(2):
             job(spark, sf_dir)
-            sizes.append(spark.read.parquet(sinks.table_dir(spark, sinks.for_source(name, sf_dir))).count())
+            sizes.append(sinks.read_partitions(spark, sinks.for_source(name, sf_dir)).count())
         assert sizes[0] == sizes[1] > 0
 
 
@@ -112,3 +113,49 @@ def test_forbidden_deletions_refuse_the_batch(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["stock_counts"]).write.parquet(str(tmp_path / "stock_counts.parquet"))
     with pytest.raises(ValueError, match="deletions"):
         stock.stock_change_set(spark, str(tmp_path), forbid_delete=True)
+
+
+def test_failed_reload_leaves_the_old_month_readable(spark, sf_dir):
+    name, month = f"sales-{new_run_id()}", {"year": 2024, "month": 7}
+    old = spark.createDataFrame([(1,), (2,)], "qty int")
+    sinks.replace_partition(old, spark, name, month)
+    with pytest.raises(Exception, match="broken row"):
+        sinks.replace_partition(old.selectExpr("IF(qty = 2, raise_error('broken row'), qty) AS qty"), spark, name, month)
+    sinks.replace_partition(old.limit(0), spark, name, {"year": 2024, "month": 8})
+    assert sorted(map(tuple, sinks.read_partitions(spark, name).collect())) == [(1, 2024, 7), (2, 2024, 7)]
+    sinks.replace_partition(old.limit(0), spark, name, month)
+    assert sinks.read_partitions(spark, name).count() == 0
+
+
+def test_withdrawal_rewrites_only_files_with_the_distributors_lines(spark, sf_dir):
+    P.invoice_clustered_copy(spark, sf_dir, files=12)
+    folder = sinks.latest_path(spark, "sale_line_clustered")
+    total = spark.read.parquet(folder).count()
+    before = P.withdraw_lines(spark, folder, "no such code")
+    assert len(before) == 12 and before == sinks.current_files(spark, folder)
+    after = P.withdraw_lines(spark, folder, " 10000001 ")
+    kept = set(before.values()) & set(after.values())
+    assert 0 < len(kept) < 12 and P.withdraw_lines(spark, folder, "10000001") == after
+    left = spark.read.parquet(*after.values())
+    gone = spark.read.parquet(folder).where("dist_code = '10000001'").count()
+    assert left.where("dist_code = '10000001'").count() == 0 and left.count() == total - gone < total
+
+
+def test_numbers_are_reserved_once(spark):
+    counter = sinks.table_dir(spark, f"orders-{new_run_id()}")
+    with ThreadPoolExecutor(4) as pool:  # several runs at once
+        firsts = sorted(pool.map(lambda _: journal.reserve(spark, counter, 10, start=100), range(12)))
+    assert firsts == list(range(100, 220, 10)) and journal.last_number(spark, counter) == 219
+
+
+def test_last_fact_id_is_kept(spark, sf_dir):
+    got = P.fact_line_numbers(spark, sf_dir, existing_max=50)
+    assert P.last_fact_id(spark, sf_dir) == 50 + got.count() == got.agg({"fact_id": "max"}).first()[0]
+
+
+def test_accepted_lines_are_unchanged(spark, sf_dir):
+    bad = quality.invoice_line_rules(spark, sf_dir)
+    accepted = sinks.latest_version(spark, "invoice_lines_accepted")
+    feed = spark.read.parquet(f"{sf_dir}/invoice_lines.parquet").distinct()
+    assert accepted.columns == feed.columns and accepted.exceptAll(feed).isEmpty()
+    assert accepted.count() + bad.count() == feed.count() and bad.count() > 0

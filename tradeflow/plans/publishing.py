@@ -7,6 +7,8 @@ same query that reads it.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from tradeflow.functions.calendar import period_days, restrict_to_days, to_times
 from tradeflow.functions.codes import norm, total
 from tradeflow.operators.lines import distinct_lines
 from tradeflow.session import new_run_id
-from tradeflow.sources import sinks
-from tradeflow.sources.tables import INVOICE_COLUMNS, load, range_partitions
+from tradeflow.sources import journal, sinks
+from tradeflow.sources.paths import list_files
+from tradeflow.sources.tables import INVOICE_COLUMNS, SCHEMAS, load, range_partitions
 
 
 def invoice_line_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -30,16 +33,25 @@ INVOICE_LINE_DEDUP_SQL = "SELECT DISTINCT * FROM invoice_lines"
 def fact_line_numbers(spark: SparkSession, base: str, existing_max: int = 1000000) -> DataFrame:
     """Dense fact ids for distinct invoice lines in load order, after ``existing_max``.
 
-    The last id issued is registered in the run log.
+    ``last_fact_id`` tells the last id issued.
     """
     from tradeflow.operators.keys import dense_ids
     lines = distinct_lines(load(spark, base, "invoice_lines").select("line_id", "created_at"))
     numbered, last_id = dense_ids(lines, ["created_at", "line_id"], existing_max, "fact_id",
                                   range_partitions(spark, base, "invoice_lines"))
-    sinks.log_run(spark, "fact_line_numbers", new_run_id(), f"last_id={last_id}")
+    journal.add_entry(spark, _fact_ids(spark, base), lambda _: str(last_id))
     return numbered.select("line_id", "created_at", "fact_id")
 
 
+def _fact_ids(spark: SparkSession, base: str) -> str:
+    return sinks.table_dir(spark, sinks.for_source("fact_ids", base))
+
+
+def last_fact_id(spark: SparkSession, base: str) -> int | None:
+    """The last id that ``fact_line_numbers`` issued for a landing folder, from where the next run may continue."""
+    return journal.last_number(spark, _fact_ids(spark, base))
+
+
 FACT_LINE_NUMBERS_SQL = """
 SELECT line_id, created_at, 1000000 + row_number() OVER (ORDER BY created_at, line_id) AS fact_id
 FROM (SELECT DISTINCT line_id, created_at FROM invoice_lines) l
@@ -82,6 +94,40 @@ def invoice_clustered_copy(spark: SparkSession, base: str, files: int | None = N
 INVOICE_CLUSTERED_COPY_SQL = "SELECT * FROM invoice_lines"
 
 
+def withdraw_lines(spark: SparkSession, folder: str, dist_code: str) -> dict[str, str]:
+    """Take one distributor's lines out of the table in ``folder``; returns its files by their first names.
+
+    Only files that hold such lines are written anew, beside the old ones.
+    Then the new files become current in one step, so a withdrawal that
+    fails leaves the table as it was.
+    """
+    files = sinks.current_files(spark, folder)
+    if not files:
+        files = {name: f"{folder}/{name}" for name in list_files(spark, folder) if name.startswith("part-")}
+        sinks.swap_files(spark, folder, files)
+    theirs = F.coalesce(norm("dist_code") == norm(F.lit(dist_code)), F.lit(False))
+    held = spark.read.parquet(*files.values()).where(theirs).select(F.col("_metadata.file_path").alias("path")).distinct()
+    hit = {unquote(r["path"]).rpartition("/")[2] for r in held.collect()}
+    old = {name: path for name, path in files.items() if path.rpartition("/")[2] in hit}
+    if not old:
+        return files
+    place = f"{folder}/_rewritten/{new_run_id()}"
+    spark.read.parquet(*old.values()).where(~theirs).sortWithinPartitions("dist_code", "invoice_date", "line_id").write.parquet(place)
+    new = {f"{place}/{name}" for name in list_files(spark, place) if name.startswith("part-")}
+    sinks.swap_files(spark, folder, dict.fromkeys(old) | {path.removeprefix(f"{folder}/"): path for path in new})
+    return sinks.current_files(spark, folder)
+
+
+def line_withdrawal(spark: SparkSession, base: str, dist_code: str = "10000001") -> DataFrame:
+    """Withdraw one distributor's lines from a clustered copy of the invoice feed; returns what is left of the copy."""
+    invoice_clustered_copy(spark, base)
+    files = withdraw_lines(spark, sinks.latest_path(spark, "sale_line_clustered"), dist_code)
+    return spark.read.schema(SCHEMAS["invoice_lines"]).parquet(*files.values()).select(*INVOICE_COLUMNS)
+
+
+LINE_WITHDRAWAL_SQL = "SELECT * FROM invoice_lines WHERE upper(trim(dist_code)) <> '10000001'"
+
+
 def read_mark(spark: SparkSession, source: str, marks: str = "extract_marks"):
     """The stored extract mark of a source table, or None."""
     from tradeflow.sources.paths import exists
@@ -159,9 +205,10 @@ def daily_sales_of(sales: DataFrame) -> DataFrame:
 def period_reload(spark: SparkSession, base: str, year: int = 2024, month: int = 8) -> DataFrame:
     """Delete one business month of the daily sales table and load it again.
 
-    The table is partitioned by ``year`` and ``month``; only the named
-    month's folder is replaced (cleared even when the month has no lines),
-    then the run is registered.  Returns the partition read back.
+    The table is partitioned by ``year`` and ``month``; only the named month
+    is replaced (cleared even when it has no lines), in one step after its
+    new rows are written, then the run is registered.  Returns the partition
+    read back.
     """
     cal = load(spark, base, "fiscal_days")
     sales = restrict_to_days(load(spark, base, "invoice_lines"), "invoice_date", period_days(cal, year, month))

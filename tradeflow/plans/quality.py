@@ -187,25 +187,18 @@ def check_line_rules(lines: DataFrame, rules: list[tuple[str, str]]) -> DataFram
 def invoice_line_rules(spark: SparkSession, base: str) -> DataFrame:
     """Check invoice lines against row rules; quarantine the failures.
 
-    One pass checks every distinct line and writes it, partitioned by
-    ``status``: the ``status=quarantine`` folder is the quarantine table
-    (lines with the rules they break), ``status=accepted`` holds the other
-    lines unchanged (with an empty ``failed`` list).  Returns the quarantine
-    read back.
+    Lines that pass are written unchanged as ``invoice_lines_accepted``, the
+    others with the rules they break as ``invoice_lines_quarantine``.  A rule
+    looks at one line only, so lines are told apart before copies are removed
+    and each is shuffled once.  Returns the quarantine read back.
     """
-    import os
-
     from tradeflow.session import new_run_id
-    from tradeflow.sources.sinks import table_dir
-    checked = check_line_rules(distinct_lines(load(spark, base, "invoice_lines")), LINE_RULES)
-    status = F.when(F.size("failed") > 0, F.lit("quarantine")).otherwise(F.lit("accepted"))
-    path = os.path.join(table_dir(spark, "invoice_line_checks"), f"version_{new_run_id()}")
-    from tradeflow.sources.paths import exists
-    checked.withColumn("status", status).write.partitionBy("status").parquet(path)
-    folder = os.path.join(path, "status=quarantine")
-    if not exists(spark, folder):
-        return checked.select("line_id", "failed").where(F.lit(False))
-    return spark.read.parquet(folder).select("line_id", "failed")
+    from tradeflow.sources.sinks import write_version
+    checked, run = check_line_rules(load(spark, base, "invoice_lines"), LINE_RULES), new_run_id()
+    broken = F.size("failed") > 0
+    write_version(distinct_lines(checked.where(~broken).drop("failed")), spark, "invoice_lines_accepted", run_id=run)
+    _, quarantine = write_version(distinct_lines(checked.where(broken)), spark, "invoice_lines_quarantine", run_id=run)
+    return quarantine.select("line_id", "failed")
 
 
 INVOICE_LINE_RULES_SQL = """

@@ -55,13 +55,12 @@ def distributor_day_neighbours(spark: SparkSession, base: str, fiscal_year: str
     """Each selling day beside the distributor's previous and next selling day."""
     days = daily_sales(spark, base, fiscal_year)
     w = Window.partitionBy("dist_code").orderBy("invoice_date")
-    zero = F.lit(0).cast("decimal(38,2)")
     return days.select(
         "dist_code", "invoice_date", "day_value",
         F.lag("invoice_date", 1).over(w).alias("prev_date"),
         total(F.lag("day_value", 1, 0).over(w)).alias("prev_value"),
         F.lead("invoice_date", 1).over(w).alias("next_date"),
-        total(F.coalesce(F.lead("day_value", 1).over(w), zero)).alias("next_value"))
+        total(F.lead("day_value", 1, 0).over(w)).alias("next_value"))
 
 
 DISTRIBUTOR_DAY_NEIGHBOURS_SQL = """

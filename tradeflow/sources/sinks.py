@@ -5,8 +5,9 @@ in ``tradeflow/tables/<name>``.  Rules every writer follows:
 
 * a rewrite produces a **new version folder**; the version a plan is reading
   is never overwritten;
-* a period reload overwrites exactly one partition folder, so other periods
-  are untouched and an empty batch still clears the period;
+* a period reload writes new files and then names them as the period's current
+  ones in one step, so a failed reload leaves the old period readable, other
+  periods are untouched and an empty batch still clears the period;
 * a small run log records each run after its data is written.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.session import new_run_id, work_root
+from tradeflow.sources import journal
 from tradeflow.sources.paths import list_dirs, qualified
 
 
@@ -67,19 +70,46 @@ def partition_path(root: str, values: dict) -> str:
     return os.path.join(root, *[f"{k}={v}" for k, v in values.items()])
 
 
+#: Folder below a table's or version's own with the journal of its current files; Spark's readers skip it.
+CURRENT = "_current"
+
+
+def current_files(spark: SparkSession, root: str) -> dict[str, str]:
+    """What each part of a table is read from now: part name to path."""
+    text = journal.last_entry(spark, os.path.join(root, CURRENT))[1]
+    return json.loads(text) if text else {}
+
+
+def swap_files(spark: SparkSession, root: str, changes: dict[str, str | None]) -> None:
+    """Give parts of a table new paths, or none, in one step; all others keep theirs.
+
+    The list has an entry per part.  Files that are current no longer stay where they are.
+    """
+    def change(text: str | None) -> str:
+        return json.dumps({k: v for k, v in ((json.loads(text) if text else {}) | changes).items() if v is not None})
+
+    journal.add_entry(spark, os.path.join(root, CURRENT), change)
+
+
 def replace_partition(df: DataFrame, spark: SparkSession, name: str, values: dict) -> DataFrame:
-    """Delete one partition of table ``name`` and load ``df`` into it.
+    """Load ``df`` as the whole content of one partition of table ``name``.
 
     ``df`` holds the partition's rows (with or without the partition
-    columns).  Overwriting the partition's own folder replaces exactly that
-    period -- even with an empty batch -- and leaves every other one alone.
-    Returns the partition read back.
+    columns).  They are written beside the old ones, which stay current until
+    the write has succeeded.  Returns the partition read back.
     """
     root = table_dir(spark, name)
-    path = partition_path(root, values)
-    df.drop(*values.keys()).write.mode("overwrite").parquet(path)
-    back = spark.read.option("basePath", root).parquet(path)
-    return back
+    part = partition_path("", values)
+    path = os.path.join(root, part, f"run={new_run_id()}")
+    df.drop(*values.keys()).write.parquet(path)
+    swap_files(spark, root, {part: path})
+    return spark.read.option("basePath", root).parquet(path).drop("run")
+
+
+def read_partitions(spark: SparkSession, name: str) -> DataFrame:
+    """The current rows of a table that ``replace_partition`` writes."""
+    root = table_dir(spark, name)
+    return spark.read.option("basePath", root).parquet(*current_files(spark, root).values()).drop("run")
 
 
 def append(df: DataFrame, spark: SparkSession, name: str) -> str:
