@@ -1,11 +1,12 @@
 """General operators on small frames built by the tests (NULLs, ties and repeats included)."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tradeflow.operators import audit_logs, constraints, joins, schema, updates
+from tradeflow.operators import audit_logs, constraints, joins, schema, transfers, updates
 from tradeflow.operators.asof import asof_join
 from tradeflow.operators.keys import dense_ids
 from tradeflow.operators.latest import latest_per_key
@@ -43,6 +44,19 @@ def test_interval_join(spark):
     assert rows(out, "zone", "day", "free_qty") == [("Z1", dt.date(2024, 8, 5), 5)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_interval_join_meets_each_pair_once_at_slice_edges(spark, how):
+    first = dt.date(2000, 1, 1)  # slices of ten days begin here
+    days = [("K", first + dt.timedelta(n)) for n in range(-25, 45)] + [("K", None), ("L", first)]
+    spans = [("K", first + dt.timedelta(a), first + dt.timedelta(b), i) for i, (a, b) in enumerate(
+        [(0, 9), (9, 10), (10, 20), (-10, -1), (-11, 31), (5, 5), (7, 3)])] + [("K", None, first, 99)]
+    out = joins.interval_join(spark.createDataFrame(days, "k string, day date"), spark.createDataFrame(
+        spans, "k string, lo date, hi date, n int"), ["k"], "day", "lo", "hi", how, width=10)
+    want = [(k, d, n) for k, d in days for q, lo, hi, n in spans if d and lo and k == q and lo <= d <= hi]
+    want += [(k, d, None) for k, d in days if how == "left" and not any(x[:2] == (k, d) for x in want)]
+    assert rows(out, "k", "day", "n") == srt(want)
+
+
 def test_update_where_sees_old_row_and_skips_null_condition(spark):
     df = spark.createDataFrame([(1, 10, 20), (2, None, 5), (3, 7, 8)], "id int, a int, b int")
     out = updates.update_where(df, F.col("a") > 5, {"a": F.col("b"), "b": F.col("a")})
@@ -71,12 +85,43 @@ def test_batches_apply_whole_or_not_at_all(spark):
     bal = spark.createDataFrame([("A", 100), ("B", 50)], "account string, balance int")
     legs = spark.createDataFrame([(1, "A", -30), (1, "B", 30), (2, "A", -10), (2, "Z", 10), (3, "B", -90),
                                   (3, "A", 90)], "batch_id int, account string, amount int")
-    new, status = updates.apply_batches(bal, legs, floor=0)
+    new, status = transfers.apply_transfers(bal, legs, floor=0)
     assert rows(status, "batch_id", "applied", "reason") == [(1, True, None), (2, False, "unknown account"),
                                                              (3, False, "below floor")]
     assert rows(new, "account", "balance") == [("A", 70), ("B", 80)]
 
 
+def test_transfers_in_order_equal_brute_force(spark):
+    """Batches that are valid alone but not together: the later one is refused, and so on along shared accounts."""
+    r = random.Random(7)
+    opening = {f"A{i:02}": r.choice((0, 40, 90, 10_000)) for i in range(30)}
+    batches = []
+    for b in range(150):
+        a, c = r.sample(sorted(opening), 2)
+        amount = r.randint(1, 60)
+        batches.append((b, [(a, -amount), (c, amount)] + [(r.choice((a, c)), -5)] * (b % 3 == 0), r.randint(1, 20)))
+    now, want = dict(opening), {}
+    for b, legs, _ in sorted(batches, key=lambda x: (x[2], x[0])):
+        change = {}
+        for account, amount in legs:
+            change[account] = change.get(account, 0) + amount
+        want[b] = all(d >= 0 or now[a] + d >= 0 for a, d in change.items())
+        if want[b]:
+            now.update({a: now[a] + d for a, d in change.items()})
+    rows_of = [(b, a, d, t) for b, legs, t in batches for a, d in legs]
+    new, status = transfers.apply_transfers(
+        spark.createDataFrame(list(opening.items()), "account string, balance int"),
+        spark.createDataFrame(rows_of, "batch_id int, account string, amount int, at int"), "at", 0)
+    assert {x.batch_id: x.applied for x in status.collect()} == want and 0 < sum(want.values()) < len(want)
+    assert {x.account: x.balance for x in new.collect()} == now
+
+
+def test_accounts_tied_by_long_chains(spark):
+    legs = [(i, f"{a:03}") for i in range(60) for a in (i, i + 1)] + [(99, "500"), (98, "501"), (97, "501"), (97, "500")]
+    got = transfers.tied_groups(spark.createDataFrame(legs, "batch_id int, account string"))
+    assert {x.account: x.tied for x in got.collect()} == {f"{a:03}": "000" for a in range(61)} | {"500": "500", "501": "500"}
+
+
 def test_supersede_cancels_latest_live_header_only(spark):
     cols = "order_id int, dist_code string, order_day date, created_at timestamp_ntz, cancelled boolean, " \
            "cancel_reason string"
@@ -142,6 +187,16 @@ def test_session_limit(spark):
     assert rows(audit_logs.session_limit(df), "login", "peak_sessions") == [("u1", 4)]
 
 
+def test_open_sessions_equal_brute_force(spark):
+    # made-up login sessions, some still open, over several days
+    r, t = random.Random(3), dt.datetime(2024, 1, 1)
+    made = [(i, f"u{i % 3}", t + dt.timedelta(minutes=30 * r.randint(0, 300)), r.choice((None, 60, 600, 4000))) for i in range(150)]
+    made = [(i, u, a, a and m and a + dt.timedelta(minutes=m)) for i, u, a, m in made]
+    df = spark.createDataFrame(made, "id int, login string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    want = {i: sum(v == u and b <= a and (e is None or e > a) for _, v, b, e in made) for i, u, a, _ in made}
+    assert {x.id: x.open_sessions for x in audit_logs.open_sessions(df).collect()} == want
+
+
 def test_run_history_latest_run(spark):
     t = dt.datetime(2024, 8, 4, 10)
     runs = spark.createDataFrame([("a", "r1", t), ("a", "r2", t + dt.timedelta(days=1)), ("b", "r3", t)],

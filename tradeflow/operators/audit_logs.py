@@ -23,20 +23,31 @@ def ddl_event_log(events: DataFrame, xml_col: str = "xml") -> DataFrame:
     return out.where(kind.isin(*DDL_KINDS)).withColumn("action", kind)
 
 
-def session_limit(sessions: DataFrame, limit: int = 3, login: str = "login", start: str = "start_ts",
-                  end: str = "end_ts") -> DataFrame:
-    """Logins that held more than ``limit`` sessions open at the same time, with their peak.
+def open_sessions(sessions: DataFrame, login: str = "login", start: str = "start_ts", end: str = "end_ts") -> DataFrame:
+    """``sessions`` with ``open_sessions``: how many the login held open when each began, the new one included.
 
-    A sweep over session starts (+1) and ends (-1) per login; an open session
-    (NULL end) stays open.  Ends sort before starts at the same instant.
+    A sweep over starts (+1) and ends (-1), cut into days: each day begins with
+    what the days before it left open, so a busy login spreads over as many
+    tasks as it has days.  A missing end means still open.  At one instant
+    ends come first, and sessions that begin together count each other.
     """
-    ev = (sessions.select(login, F.col(start).alias("_t"), F.lit(1).alias("_d"))
-          .unionByName(sessions.where(F.col(end).isNotNull()).select(login, F.col(end).alias("_t"),
-                                                                     F.lit(-1).alias("_d"))))
-    w = Window.partitionBy(login).orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding, 0)
-    open_now = ev.withColumn("_open", F.sum("_d").over(w))
-    peak = open_now.groupBy(login).agg(F.max("_open").alias("peak_sessions"))
-    return peak.where(F.col("peak_sessions") > limit)
+    moves = (sessions.select(login, F.col(start).alias("_t"), F.lit(1).alias("_d"))
+             .unionByName(sessions.where(F.col(end).isNotNull()).select(login, F.col(end).alias("_t"), F.lit(-1).alias("_d")))
+             .groupBy(login, "_t", "_d").agg(F.sum("_d").alias("_n")).withColumn("_day", F.to_date("_t")))
+    earlier = Window.partitionBy(login).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (moves.groupBy(login, "_day").agg(F.sum("_n").alias("_net"))
+               .select(login, "_day", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_carried")))
+    within = Window.partitionBy(login, "_day").orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding, 0)
+    held = (moves.withColumn("_sum", F.sum("_n").over(within)).where("_d = 1").join(carried, [login, "_day"])
+            .select(F.col(login), F.col("_t").alias(start), (F.col("_sum") + F.col("_carried")).alias("open_sessions")))
+    return sessions.join(held, [login, start])
+
+
+def session_limit(sessions: DataFrame, limit: int = 3, login: str = "login", start: str = "start_ts",
+                  end: str = "end_ts") -> DataFrame:
+    """Logins that held more than ``limit`` sessions open at the same time, with their peak."""
+    return (open_sessions(sessions, login, start, end).groupBy(login).agg(F.max("open_sessions").alias("peak_sessions"))
+            .where(F.col("peak_sessions") > limit))
 
 
 def run_history(runs: DataFrame, job: str = "job", ts: str = "finished_at") -> tuple[DataFrame, DataFrame]:

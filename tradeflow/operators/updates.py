@@ -1,4 +1,4 @@
-"""Set-based updates, deletes, merges, batch transfers and order supersession.
+"""Set-based updates, deletes, merges and order supersession.
 
 Tables are immutable files, so every change returns the new state as a
 DataFrame to be written as a new version; nothing is changed in place.
@@ -60,35 +60,6 @@ def merge(target: DataFrame, source: DataFrame, keys: list[str], cols: list[str]
     return out
 
 
-def apply_batches(balances: DataFrame, legs: DataFrame, account: str = "account", amount: str = "amount",
-                  batch: str = "batch_id", floor=None) -> tuple[DataFrame, DataFrame]:
-    """Apply balance changes batch by batch: every leg of a batch applies, or none does.
-
-    A batch fails when any leg names an unknown account, has a NULL amount,
-    or (with ``floor``) would take an account below it, judged against the
-    opening balance plus that batch's own legs.  Returns the new balances
-    and one status row per batch (``applied`` and ``reason``).
-    """
-    known = balances.select(F.col(account).alias("_acct"), F.col("balance").alias("_open"))
-    j = legs.join(known, legs[account] == known["_acct"], "left")
-    per_acct = (j.groupBy(batch, account).agg(F.sum(amount).alias("_delta"), F.max(F.col("_acct").isNull())
-                                              .alias("_unknown"), F.max(F.col(amount).isNull()).alias("_null"),
-                                              F.first("_open").alias("_open")))
-    low = (F.col("_open") + F.col("_delta") < F.lit(floor)) if floor is not None else F.lit(False)
-    status = (per_acct.groupBy(batch)
-              .agg(F.max("_unknown").alias("_u"), F.max("_null").alias("_n"), F.max(F.coalesce(low, F.lit(False)))
-                   .alias("_l")))
-    reason = (F.when(F.col("_u"), F.lit("unknown account")).when(F.col("_n"), F.lit("missing amount"))
-              .when(F.col("_l"), F.lit("below floor")))
-    status = status.select(batch, reason.isNull().alias("applied"), reason.alias("reason"))
-    ok = legs.join(status.where("applied").select(batch), batch, "left_semi")
-    delta = ok.groupBy(F.col(account).alias("_acct")).agg(F.sum(amount).alias("_d"))
-    new = (balances.join(delta, balances[account] == delta["_acct"], "left")
-           .withColumn("balance", F.col("balance") + F.coalesce(F.col("_d"), F.lit(0)))
-           .drop("_acct", "_d"))
-    return new, status
-
-
 def supersede(headers: DataFrame, new: DataFrame, keys: list[str], ts: str, reason: str = "superseded") -> DataFrame:
     """Cancel the latest live header of each key that gets a new one, and add the new headers.
 

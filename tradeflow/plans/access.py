@@ -1,18 +1,21 @@
-"""User roles and distributor access.
+"""User roles, distributor access and logins.
 
 ``users(user_code, territory_code, zone_code, claim_territory, deleted)``,
 ``members(user_code, group_code)``, ``groups(group_code, group_name)``,
 ``mapping(user_id, level_id, code)`` and ``hierarchy(dist_id,
 territory_code, region_code, zone_code, territory_name, region_name,
-zone_name)`` are not part of the landed feeds and are passed in.
+zone_name)`` are not part of the landed feeds and are passed in.  Logins are
+read from the landed ``events``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.codes import norm
+from tradeflow.operators.audit_logs import open_sessions
+from tradeflow.sources.tables import load
 
 
 def live_users(users: DataFrame) -> DataFrame:
@@ -66,3 +69,33 @@ def user_access_report(mapping: DataFrame, hierarchy: DataFrame) -> DataFrame:
                                              F.min("territory_name").alias("territory"))
     return (j.join(names, "dist_id", "left")
             .select("user_id", "level_id", "code", "dist_id", "region", "zone", "territory").distinct())
+
+
+def client_sessions(events: DataFrame, idle: str) -> DataFrame:
+    """Sessions of each user and client: runs of events without a pause of ``idle``, after which the session closes."""
+    client = F.get_json_object("props", "$.k")
+    spans = events.where("user_id IS NOT NULL AND ts IS NOT NULL").groupBy(
+        F.col("user_id").alias("login"), client.alias("client"), F.session_window("ts", idle).alias("span")).agg(
+        F.count("*").alias("events"))
+    return spans.select("login", "client", F.col("span.start").alias("start_ts"), F.col("span.end").alias("end_ts"), "events")
+
+
+def login_session_limit(spark: SparkSession, base: str, limit: int = 3, idle: str = "12 hours") -> DataFrame:
+    """Sessions that began while their login already held ``limit`` others open.
+
+    A session belongs to one client of a user and stays open for ``idle``
+    after its last event.  Nothing is blocked: every session counts for the ones after it.
+    """
+    return open_sessions(client_sessions(load(spark, base, "events"), idle)).where(F.col("open_sessions") > limit)
+
+
+LOGIN_SESSION_LIMIT_SQL = """
+WITH e AS (SELECT user_id AS login, props ->> '$.k' AS client, ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY login, client ORDER BY ts) > INTERVAL 12 HOUR, true) AS opens FROM e),
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY login, client ORDER BY ts ROWS UNBOUNDED PRECEDING) AS nth FROM g),
+s AS (SELECT login, client, min(ts) AS start_ts, max(ts) + INTERVAL 12 HOUR AS end_ts, count(*) AS events
+      FROM n GROUP BY login, client, nth)
+SELECT a.login, a.start_ts, a.client, a.end_ts, a.events, count(*) AS open_sessions
+FROM s a JOIN s b ON b.login = a.login AND b.start_ts <= a.start_ts AND b.end_ts > a.start_ts
+GROUP BY ALL HAVING count(*) > 3
+"""

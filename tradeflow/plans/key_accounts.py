@@ -218,7 +218,7 @@ def billing_qty_in_pieces(spark: SparkSession, base: str) -> DataFrame:
     return billing_in_pieces(load(spark, base, "company_invoices"), load(spark, base, "unit_ratios"))
 
 
-_PIECES_SQL = """
+PIECES_SQL = """
 r AS (SELECT sku, upper(trim(from_uom)) AS fu, min(ratio) AS ratio FROM unit_ratios
       WHERE upper(trim(to_uom)) = 'PC' GROUP BY 1, 2),
 b AS (SELECT c.*, upper(trim(c.uom)) AS u, r.ratio FROM company_invoices c
@@ -231,7 +231,7 @@ q AS (SELECT *, CAST(CASE WHEN u IS NULL THEN NULL WHEN p1 = 0 THEN 0 ELSE round
                      AS DECIMAL(18,2)) AS nr FROM p)
 """
 
-BILLING_QTY_IN_PIECES_SQL = "WITH " + _PIECES_SQL + """
+BILLING_QTY_IN_PIECES_SQL = "WITH " + PIECES_SQL + """
 SELECT line_id, sku, u AS uom, qty, pieces, nr AS net_rate FROM q
 """
 
@@ -240,7 +240,7 @@ da AS (SELECT DISTINCT upper(trim(dist_code)) AS dc, upper(trim(retailer_code))
        WHERE upper(trim(direct_account)) = 'Y' AND upper(trim(key_account)) = 'Y'),
 """
 
-DIRECT_SALES_FLOW_SQL = "WITH " + _DIRECT_ACCOUNTS_SQL + _PIECES_SQL + """
+DIRECT_SALES_FLOW_SQL = "WITH " + _DIRECT_ACCOUNTS_SQL + PIECES_SQL + """
 SELECT line_id, dist_code, account_code, invoice_no, bill_type, invoice_date, sku,
        CASE WHEN upper(trim(bill_type)) = 'S1' THEN -pieces ELSE pieces END AS pieces,
        CAST(CASE WHEN upper(trim(bill_type)) = 'S1' THEN -tax_amount ELSE tax_amount END AS DECIMAL(18,2)) AS tax_amount,
@@ -253,7 +253,7 @@ WHERE invoice_date BETWEEN DATE '2024-08-04' AND DATE '2024-08-10'
   AND EXISTS (SELECT 1 FROM da WHERE da.dc = upper(trim(q.dist_code)) AND da.rc = upper(trim(q.account_code)))
 """
 
-DIRECT_RETURNS_FLOW_SQL = "WITH " + _DIRECT_ACCOUNTS_SQL + _PIECES_SQL + """
+DIRECT_RETURNS_FLOW_SQL = "WITH " + _DIRECT_ACCOUNTS_SQL + PIECES_SQL + """
 SELECT line_id, dist_code, account_code, invoice_no, bill_type, invoice_date, sku,
        CASE WHEN upper(trim(bill_type)) <> 'S2' THEN -pieces ELSE pieces END AS pieces,
        CAST(CASE WHEN upper(trim(bill_type)) <> 'S2' THEN -tax_amount ELSE tax_amount END AS DECIMAL(18,2)) AS tax_amount,

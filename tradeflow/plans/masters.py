@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.codes import flag_unreadable, norm, parse_flag
 from tradeflow.operators.lines import distinct_lines
+from tradeflow.operators.similar import one_edit_apart
 from tradeflow.sources.tables import load
 
 RETAILER_COLUMNS = ["retailer_id", "dist_code", "retailer_code", "retailer_name", "group_code", "key_account",
@@ -233,3 +234,27 @@ g AS (SELECT upper(trim(dist_code)) AS dc, min(region_code) AS region_code, min(
 SELECT l.retailer_id, l.dist_code, l.retailer_code, l.name, l.value, l.created_at, g.region_code, g.zone_code
 FROM l JOIN g ON g.dc = l.dist_code WHERE upper(trim(l.value)) = 'Y'
 """
+
+
+def name_matches(retailers: DataFrame) -> DataFrame:
+    """Pairs of codes of one distributor whose names are equal or one character apart.
+
+    Names are compared in lower case with single blanks.  Codes with one name
+    collapse before names are compared, and meet again only where they match.
+    """
+    name = F.trim(F.regexp_replace(F.lower("retailer_name"), r"(?U)\s+", " "))
+    held = retailers.select(norm("dist_code").alias("dist_code"), norm("retailer_code").alias("code"), name.alias("name")).distinct()
+    equal = held.select("dist_code", F.col("name").alias("a"), F.col("name").alias("b")).distinct().withColumn("edits", F.lit(0))
+    near = one_edit_apart(held, "dist_code", "name").withColumn("edits", F.lit(1))
+    of_a = held.select("dist_code", F.col("name").alias("a"), F.col("code").alias("_a"))
+    of_b = held.select("dist_code", F.col("name").alias("b"), F.col("code").alias("_b"))
+    pairs = equal.unionByName(near).join(of_a, ["dist_code", "a"]).join(of_b, ["dist_code", "b"])
+    # Equal names meet in both orders, names one edit apart in one.
+    return (pairs.where("_a < _b OR (edits = 1 AND _a != _b)")
+            .groupBy("dist_code", F.least("_a", "_b").alias("code_a"), F.greatest("_a", "_b").alias("code_b"))
+            .agg(F.min("edits").alias("edits")))
+
+
+def retailer_name_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Retailers that a distributor probably entered twice under different codes."""
+    return name_matches(load(spark, base, "retailers"))

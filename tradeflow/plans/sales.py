@@ -7,9 +7,12 @@ scan as literal date ranges (see ``functions.calendar``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions import calendar
 from tradeflow.functions.calendar import period_days, restrict_to_days, to_date
 from tradeflow.functions.codes import norm, total
 from tradeflow.operators.lines import distinct_lines, optional_filter
@@ -454,3 +457,38 @@ SELECT f.dist_code, f.retailer_code, f.invoice_date AS first_date, f.sku AS firs
 FROM r f JOIN r g ON f.dist_code = g.dist_code AND f.retailer_code = g.retailer_code
 WHERE f.a = 1 AND g.b = 1
 """
+
+
+REPORT_FEEDS = ("pending_lines", "invoice_lines")
+FEED_TOTALS = """
+SELECT invoice_date, count(*) AS lines, sum(qty) AS qty, CAST(sum(gross_amount) AS DECIMAL(38,2)) AS value
+FROM (SELECT DISTINCT line_id, invoice_date, qty, gross_amount FROM IDENTIFIER(:feed)
+      WHERE upper(trim(dist_code)) = upper(trim(:dist_code)) AND invoice_date BETWEEN :from_date AND :to_date)
+GROUP BY invoice_date
+"""
+
+
+def distributor_feed_report(spark: SparkSession, base: str, feed: str = "pending_lines", dist_code: str = "10000000",
+                            from_date="2024-04-01", to_date="2025-03-29") -> DataFrame:
+    """Daily totals of one distributor from the feed that the caller names.
+
+    The statement is fixed; name and values are bound to it, so whatever text
+    they hold is compared and never read as SQL.  Other feeds are refused.
+    """
+    if feed not in REPORT_FEEDS:
+        raise ValueError(f"unknown feed {feed!r}; one of {', '.join(REPORT_FEEDS)} is meant")
+    view = f"{feed}_{uuid.uuid4().hex}"
+    load(spark, base, feed).createOrReplaceTempView(view)
+    try:
+        return spark.sql(FEED_TOTALS, args={"feed": view, "dist_code": dist_code, "from_date": calendar.to_date(from_date),
+                                            "to_date": calendar.to_date(to_date)})
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+DISTRIBUTOR_FEED_REPORT_SQL = """
+SELECT invoice_date, count(*) AS lines, CAST(sum(qty) AS BIGINT) AS qty, CAST(sum(gross_amount) AS DECIMAL(38,2)) AS value
+FROM (SELECT DISTINCT line_id, invoice_date, qty, gross_amount FROM pending_lines
+      WHERE upper(trim(dist_code)) = '10000000' AND invoice_date BETWEEN DATE '2024-04-01' AND DATE '2025-03-29')
+GROUP BY invoice_date
+"""
