@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import re
+import unicodedata
+from array import array
 from itertools import islice
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
+
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
 
 #: Control characters that str.split takes for white space but the tokenizers do not.
 CONTROL = re.compile(r"[\x1c-\x1f]")
@@ -26,13 +31,18 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # The same vocabulary and merges, for words that need no normalising and no cutting.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.closing = {c: self._encode(c) for c in ",."}
+        self.closing = dict(zip(",.", self._encode([",", "."])))
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word by the whole tokenizer."""
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     @staticmethod
     def _core(word: str) -> tuple[str, str]:
@@ -44,17 +54,19 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, plain ones together: such a word is one run of letters, closed by an end-of-word token."""
-        plain = [w for w in words if w.isalpha()]
-        ids = np.frombuffer(self._encode(" ".join(plain)), "<u4")
-        cuts = np.flatnonzero(self.ends[ids]) + 1
-        if len(cuts) == len(plain):
-            raw, at = ids.tobytes(), 0
-            for word, end in zip(plain, (cuts * 4).tolist()):
-                self.known[word] = raw[at:end]
-                at = end
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._encode(word)
+        plain = [w for w in words if w.isalpha() and w == w.lower()]
+        for start in range(0, len(plain), 1000):
+            some = plain[start:start + 1000]
+            joined = unicodedata.normalize("NFC", " ".join(some))
+            ids = array("I", self.plain.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+            cuts = np.flatnonzero(self.ends[np.frombuffer(ids, np.uint32)]) + 1
+            if len(cuts) == len(some):
+                raw, at = ids.tobytes(), 0
+                for word, end in zip(some, (cuts * 4).tolist()):
+                    self.known[word] = raw[at:end]
+                    at = end
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, self._encode(rest)))
 
     def trim(self) -> None:
         """Forget rare words, so that an idle worker holds little memory."""
@@ -67,14 +79,15 @@ class WordEncoder:
         if len(known) > MOST_WORDS:
             self.trim()
             known = self.known
-        new = {w for words in split for w in words if w not in known}
-        if new:
-            parts = {w: self._core(w) for w in new if w}
-            self._learn(sorted({core for core, _ in parts.values()} - known.keys()))
-            for word, (core, mark) in parts.items():
-                known[word] = known[core] + (self.closing[mark] if mark else b"")
-            known[""] = b""
-        return [b"".join([known[w] for w in words]) for words in split]
+        new = set().union(*split).difference(known)
+        new.discard("")
+        known[""] = b""
+        parts = [(w, *self._core(w)) for w in new if w[-1] in ",." or w != w.lower()]
+        cores = {core for _, core, _ in parts}.difference(known)
+        self._learn([*cores.union(new.difference([w for w, _, _ in parts]))])
+        for word, core, mark in parts:
+            known[word] = known[core] + self.closing[mark] if mark else known[core]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 _encoders: dict[str, WordEncoder] = {}
