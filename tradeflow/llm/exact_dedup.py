@@ -59,6 +59,7 @@ def take_in(spark: SparkSession, documents: str, index: str, digest: Callable[[C
         own.conf.set(key, spark.conf.get(key))
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     own.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # else 4 MB and more for each partition
     source = (own.readStream.option("maxBytesPerTrigger", bytes_at_once)
               .schema(spark.read.parquet(documents).select("doc_id", "text").schema))
     if is_file(spark, documents):  # streams read folders
