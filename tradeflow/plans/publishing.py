@@ -175,7 +175,8 @@ def incremental_extract(spark: SparkSession, base: str, source: str, target: str
         if start is not None:
             held = held.where(F.col("load_day") >= F.lit(start.date()))
         new = window.join(held.select("line_id"), "line_id", "left_anti")
-    new.withColumn("load_day", F.to_date("created_at")).repartition("load_day", F.col("line_id") % 8).write.mode(
+    # Rebalancing gives each day as many files as its size asks for.
+    new.withColumn("load_day", F.to_date("created_at")).hint("rebalance", "load_day").write.mode(
         "append").partitionBy("load_day").parquet(path)
     write_mark(spark, source, upper, marks)
     return window

@@ -1,73 +1,33 @@
 """Audit of stock count instants as counts arrive.
 
 Each ``(distributor, product, counted_at)`` instant is recorded with the
-total it now holds and the total of the pair's previous instant.  Counts
-may arrive in any order and one instant's rows may span batches, so each
-pair keeps its instants as streaming state and a batch re-emits every
-instant whose row changed.  ``foreachBatch`` writes each micro-batch to
-its own ``batch_id`` folder with overwrite, so a replayed batch replaces
-itself; the audit's content is, per instant, the row of the latest batch.
+total it now holds and the total of the pair's previous instant.  Counts may
+arrive in any order and one instant's rows may span batches, so the stream
+keeps each instant's total as an entry of its own; a batch reads and writes
+the entries of its own rows only, however long a pair's history is.
+``foreachBatch`` writes each micro-batch to its own ``batch_id`` folder with
+overwrite, so a replayed batch replaces itself.  The audit's content is, per
+instant, the total of the latest batch beside that of the instant before.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradeflow.functions.codes import norm
 from tradeflow.streaming.sources import stream_files, stream_folder
 
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("dist_code", T.StringType()), T.StructField("sku", T.StringType()),
-    T.StructField("counted_at", T.TimestampNTZType()), T.StructField("op", T.StringType()),
-    T.StructField("old_qty", T.LongType()), T.StructField("new_qty", T.LongType())])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("ts", T.ArrayType(T.LongType())), T.StructField("qty", T.ArrayType(T.LongType()))])
-
-
-def _audit_rows(inst: dict) -> dict:
-    """``counted_at -> (op, old_qty, new_qty)`` for a pair's instants."""
-    out, prev = {}, None
-    for t in sorted(inst):
-        out[t] = ("I" if prev is None else "U", None if prev is None else inst[prev], inst[t])
-        prev = t
-    return out
-
-
-def audit_pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a batch of count rows into the pair's instants and emit the changed instants."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    ts_new = pdf["counted_at"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-    add = pd.Series(pdf["qty"].fillna(0).to_numpy(dtype=np.int64)).groupby(ts_new).sum()
-    inst = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-    before = dict(inst)
-    for t, q in add.items():
-        inst[int(t)] = inst.get(int(t), 0) + int(q)
-    order = sorted(inst)
-    state.update((order, [inst[t] for t in order]))
-    old_rows, new_rows = _audit_rows(before), _audit_rows(inst)
-    rows = [(key[0], key[1], t, *new_rows[t]) for t in order if old_rows.get(t) != new_rows[t]]
-    out = pd.DataFrame(rows, columns=["dist_code", "sku", "_ts", "op", "old_qty", "new_qty"])
-    out["counted_at"] = pd.to_datetime(out["_ts"].astype(np.int64), unit="us")
-    out["old_qty"] = out["old_qty"].astype("Int64")
-    out["new_qty"] = out["new_qty"].astype(np.int64)
-    yield out[["dist_code", "sku", "counted_at", "op", "old_qty", "new_qty"]]
+INSTANT = ["dist_code", "sku", "counted_at"]
 
 
 def start_count_audit(spark: SparkSession, base: str, folder: str, max_files_per_trigger: int | None = None):
     """Start the count audit stream; returns the running query."""
     counts = stream_files(spark, base, "stock_counts", max_files_per_trigger)
-    counts = counts.select(norm("dist_code").alias("dist_code"), norm("sku").alias("sku"), "counted_at", "qty")
-    changed = counts.groupBy("dist_code", "sku").applyInPandasWithState(
-        audit_pair, AUDIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    changed = (counts.select(norm("dist_code").alias("dist_code"), norm("sku").alias("sku"), "counted_at", "qty")
+               .groupBy(*INSTANT).agg(F.sum(F.coalesce("qty", F.lit(0))).alias("new_qty")))
     sink = os.path.join(folder, "audit")
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
@@ -78,16 +38,17 @@ def start_count_audit(spark: SparkSession, base: str, folder: str, max_files_per
 
 
 def audit_content(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit as it stands: per instant, the row written by the latest batch."""
+    """The audit as it stands: ``op`` is I for a pair's first instant and U for those that replace an older total."""
     rows = spark.read.parquet(os.path.join(folder, "audit"))
-    latest = (rows.groupBy("dist_code", "sku", "counted_at")
-              .agg(F.max_by(F.struct("op", "old_qty", "new_qty"), "batch_id").alias("_r")))
-    return latest.select("dist_code", "sku", "counted_at", "_r.op", "_r.old_qty", "_r.new_qty")
+    latest = rows.groupBy(*INSTANT).agg(F.max_by("new_qty", "batch_id").alias("new_qty"))
+    old = F.lag("new_qty").over(Window.partitionBy("dist_code", "sku").orderBy("counted_at"))
+    return latest.withColumn("old_qty", old).select(
+        *INSTANT, F.when(F.col("old_qty").isNull(), "I").otherwise("U").alias("op"), "old_qty", "new_qty")
 
 
 def stream_count_audit(spark: SparkSession, base: str) -> DataFrame:
     """Run the count audit over the landed counts; return the audit content."""
-    folder = stream_folder(spark, "stream_count_audit", base)
+    folder = stream_folder(spark, "count_audit", base)
     start_count_audit(spark, base, folder).awaitTermination()
     return audit_content(spark, folder)
 

@@ -5,10 +5,10 @@ Requests (undelivered bills) arrive as files in load order.  Each pair
 (``applyInPandasWithState``), initialised from the opening stock -- a
 static table joined to the stream -- the first time the pair is seen.
 A micro-batch decides the pair's new requests in ``(created_at, line_id)``
-order.  The state also keeps the ids of all lines decided for the pair, so a
-copy is recognised whenever it arrives, and a request that arrives late is
-decided in its turn, against the stock left by then.  The state grows with a
-pair's own history only.
+order; a request that arrives late is decided in its turn, against the stock
+left by then.  Copies are dropped before, by the ids of all lines seen, each
+an entry of its own in the stream's state.  So a batch reads and writes the
+entries of its own lines and pairs only, however long their history is.
 """
 
 from __future__ import annotations
@@ -31,15 +31,13 @@ from tradeflow.sources.paths import exists
 from tradeflow.sources.tables import load
 from tradeflow.streaming.sources import stream_files, stream_folder
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("stock", T.LongType()), T.StructField("decided", T.ArrayType(T.LongType()))])
+STATE_SCHEMA = T.StructType([T.StructField("stock", T.LongType())])
 
 
 def fold_pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Decide one pair's requests of a micro-batch against its carried stock."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    stock, decided = state.get if state.exists else (int(pdf["opening"].iloc[0]), [])
-    pdf = pdf[~pdf["line_id"].isin(decided)].drop_duplicates("line_id").sort_values(["created_at", "line_id"])
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["created_at", "line_id"])
+    stock = state.get[0] if state.exists else int(pdf["opening"].iloc[0])
     qty = pdf["qty"].to_numpy(dtype=np.int64)
     accepted = np.zeros(len(pdf), dtype=bool)
     after = np.zeros(len(pdf), dtype=np.int64)
@@ -48,7 +46,7 @@ def fold_pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
             stock -= int(qty[i])
             accepted[i] = True
         after[i] = stock
-    state.update((int(stock), [*decided, *pdf["line_id"].tolist()]))
+    state.update((int(stock),))
     yield pd.DataFrame({"line_id": pdf["line_id"].to_numpy(dtype=np.int64), "dist_code": pdf["dist_code"].to_numpy(),
                         "sku": pdf["sku"].to_numpy(), "qty": pdf["qty"].to_numpy(dtype=np.int32),
                         "accepted": accepted, "stock_after": after})
@@ -59,7 +57,8 @@ def start_stock_fold(spark: SparkSession, base: str, counts: DataFrame, folder:
     """Start the continuous fold over ``<base>``'s undelivered bills; returns the running query."""
     req = stream_files(spark, base, "pending_lines", max_files_per_trigger)
     req = (req.where((F.col("created_at") >= F.lit(to_timestamp(start))) & (F.col("qty") > 0))
-           .select("line_id", norm("dist_code").alias("dist_code"), norm("sku").alias("sku"), "qty", "created_at"))
+           .select("line_id", norm("dist_code").alias("dist_code"), norm("sku").alias("sku"), "qty", "created_at")
+           .dropDuplicates(["line_id"]))
     saved = os.path.join(folder, "opening")
     if not exists(spark, os.path.join(saved, "_SUCCESS")):
         opening_stock(counts, start).write.mode("overwrite").parquet(saved)
@@ -75,6 +74,6 @@ def start_stock_fold(spark: SparkSession, base: str, counts: DataFrame, folder:
 
 def stream_stock_fold(spark: SparkSession, base: str) -> DataFrame:
     """Run the continuous fold over the landed bills; return every decision."""
-    folder = stream_folder(spark, "stream_stock_fold", base)
+    folder = stream_folder(spark, "stock_fold", base)
     start_stock_fold(spark, base, load(spark, base, "stock_counts"), folder).awaitTermination()
     return spark.read.parquet(os.path.join(folder, "decisions")).select(*FOLD_SCHEMA.fieldNames())
