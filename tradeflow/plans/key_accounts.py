@@ -372,8 +372,8 @@ GROUP BY 1, 2, 3
 """
 
 
-def rep_summary_of(is_flow: DataFrame, retailers: DataFrame) -> DataFrame:
-    """Indirect key-account sales per representative: detail per distributor and a header.
+def rep_detail_of(is_flow: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Indirect key-account sales per representative and distributor.
 
     The representative of a retailer comes from its master row with the
     lowest ``retailer_id``; the lookup is reduced to one row per retailer
@@ -385,25 +385,31 @@ def rep_summary_of(is_flow: DataFrame, retailers: DataFrame) -> DataFrame:
     reps = lookup_first(keyed, ["_dc", "_rc"], "retailer_id", ["rep_code"])
     j = is_flow.join(reps, (norm(is_flow["dist_code"]) == reps["_dc"]) & (is_flow["retailer_code"] == reps["_rc"]),
                      "left")
-    g = (j.groupingSets([["rep_code", "dist_code"], ["rep_code"]], "rep_code", "dist_code")
-         .agg(F.grouping_id("rep_code", "dist_code").alias("_g"), F.count("*").alias("lines"),
-              F.sum("qty").cast("bigint").alias("qty"), total(F.sum(F.col("qty") * F.col("rate"))).alias("value")))
-    level = F.when(F.col("_g") == 0, F.lit("detail")).otherwise(F.lit("header"))
-    return g.select(level.alias("level"), "rep_code", "dist_code", "lines", "qty", "value")
+    return (j.groupBy("rep_code", "dist_code")
+            .agg(F.count("*").alias("lines"), F.sum("qty").cast("bigint").alias("qty"),
+                 total(F.sum(F.col("qty") * F.col("rate"))).alias("value")))
+
+
+def write_rep_summary(spark: SparkSession, base: str, is_flow: DataFrame, week: dict[str, str]) -> DataFrame:
+    """Write the week's detail table, and the header table from it; returns both read back, told apart by ``level``."""
+    from tradeflow.sources.sinks import for_source, replace_partition
+    detail = replace_partition(rep_detail_of(is_flow, load(spark, base, "retailers")), spark,
+                               for_source("rep_summary_detail", base), week)
+    header = replace_partition(detail.groupBy("rep_code").agg(
+        F.sum("lines").alias("lines"), F.sum("qty").alias("qty"), total(F.sum("value")).alias("value")), spark,
+        for_source("rep_summary_header", base), week)
+    return (detail.select(F.lit("detail").alias("level"), "rep_code", "dist_code", "lines", "qty", "value")
+            .unionByName(header.select(F.lit("header").alias("level"), "rep_code", F.lit(None).cast("string").alias("dist_code"),
+                                       "lines", "qty", "value")))
 
 
 def rep_summary(spark: SparkSession, base: str, as_of="2024-08-14") -> DataFrame:
     """Representative summary of the week, written as detail and header tables."""
-    from tradeflow.sources.sinks import for_source, replace_partition
     s, e = _week(as_of)
-    retailers = load(spark, base, "retailers")
-    is_flow = indirect_sales(load(spark, base, "invoice_lines"), retailers, load(spark, base, "sku_master"), s, e)
-    summary = rep_summary_of(is_flow, retailers)
-    week = {"week_start": s.isoformat()}
-    detail = replace_partition(summary.where(F.col("level") == "detail"), spark, for_source("rep_summary_detail", base), week)
-    header = replace_partition(summary.where(F.col("level") == "header"), spark, for_source("rep_summary_header", base), week)
-    cols = ["level", "rep_code", "dist_code", "lines", "qty", "value"]
-    return detail.select(*cols).unionByName(header.select(*cols))
+    is_flow = indirect_sales(load(spark, base, "invoice_lines"), load(spark, base, "retailers"),
+                             load(spark, base, "sku_master"), s, e)
+    return write_rep_summary(spark, base, is_flow, {"week_start": s.isoformat()})
+
 
 
 FACT_COLUMNS = ["flow", "line_id", "dist_code", "retailer_code", "doc_no", "doc_date", "sku", "qty", "rate",
@@ -463,9 +469,7 @@ def weekly_key_account_fact(spark: SparkSession, base: str, as_of="2024-08-14")
     fact = replace_partition(weekly_fact_of(weekly_flows(spark, base, as_of)), spark,
                              for_source("weekly_key_account_fact", base), week)
     replace_partition(control_totals_from_fact(fact), spark, for_source("weekly_control_totals", base), week)
-    summary = rep_summary_of(fact.where(F.col("flow") == "IS"), load(spark, base, "retailers"))
-    replace_partition(summary.where(F.col("level") == "detail"), spark, for_source("rep_summary_detail", base), week)
-    replace_partition(summary.where(F.col("level") == "header"), spark, for_source("rep_summary_header", base), week)
+    write_rep_summary(spark, base, fact.where(F.col("flow") == "IS"), week)
     log_run(spark, "weekly_key_account_fact", run_id, f"week {s} to {e}")
     return fact.select(*FACT_COLUMNS)
 
