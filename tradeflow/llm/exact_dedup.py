@@ -95,7 +95,7 @@ def exact_duplicates(spark: SparkSession, documents: str, index: str,
     rows = stored(rows.withColumn("body", F.when(F.col("n") > 1, F.col("body"))), "exact-rows")
     several = rows.where("n > 1")
     holders = several.where("own = first").select("digest", F.col("body").alias("held"))
-    mixed = stored(several.where("own != first").join(holders, "digest").where("body != held").select("digest").distinct(),
+    mixed = stored(several.where("own != first").join(holders, "digest").where("body != held").select("digest"),
                    "exact-mixed")
     apart = several.join(mixed, "digest", "left_semi").drop("first", "n")
     groups = apart.groupBy("digest", "body").agg(F.min("own").alias("first"), F.count("*").alias("n"))
