@@ -411,7 +411,6 @@ def rep_summary(spark: SparkSession, base: str, as_of="2024-08-14") -> DataFrame
     return write_rep_summary(spark, base, is_flow, {"week_start": s.isoformat()})
 
 
-
 FACT_COLUMNS = ["flow", "line_id", "dist_code", "retailer_code", "doc_no", "doc_date", "sku", "qty", "rate",
                 "net_rate", "tax_amount", "amount", "wds_amount", "confirm", "account_list"]
 
