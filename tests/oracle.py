@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["sku_master", "unit_ratios", "fiscal_days", "distributors", "retailers", "invoice_lines",
           "pending_lines", "return_lines", "company_invoices", "stock_counts", "demand_runs",
-          "stock_overrides", "events"]
+          "stock_overrides", "order_headers", "stock_uploads", "allocation_entries", "events"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from tests.conftest import data_dir
-from tradeflow.plans import access, claims, promotions, replenishment, salvage
+from tradeflow.plans import access, claims, promotions, salvage
 
 D = dt.date
 
@@ -108,17 +108,3 @@ def test_claim_checks(spark):
     trace = claims.claim_trace(cl, acts, journal)
     assert rows(trace, "claim_code", "status") == [(1, "journalled"), (2, "open"), (3, "journalled"),
                                                    (4, "no activities")]
-
-
-def test_allocation_position(spark):
-    # made-up allocations and month-to-date invoicing
-    skus = spark.createDataFrame([("P1", "P1", None, True, False), ("P1A", "P1", None, False, False),
-                                  ("P2", "P2", 6, True, False)],
-                                 "sku string, order_sku string, multiplier int, active boolean, deleted boolean")
-    orders = spark.createDataFrame([("D1", "P1"), ("D1", "P2")], "dist_code string, sku string")
-    alloc = spark.createDataFrame([("D1", "P1", 100), ("D1", "P2", 50)], "dist_code string, sku string, qty int")
-    inv = spark.createDataFrame([("D1", "P1", 30, 5), ("D1", "P1A", 20, 4), ("D1", "P2", 10, 0)],
-                                "dist_code string, sku string, invoiced int, returned int")
-    out = replenishment.allocation_position_of(orders, alloc, inv, skus)
-    assert rows(out, "sku", "allocation_qty", "invoice_qty", "returns_qty", "position") == [
-        ("P1", 100, 50, 5, 55), ("P2", 0, 10, 0, -10)]
