@@ -72,18 +72,24 @@ def chunks(docs: DataFrame) -> DataFrame:
     return texts(docs).mapInArrow(run, "doc_id bigint, digest binary, a bigint, b bigint")
 
 
-def repeated_chunks(docs: DataFrame, least: int = 64) -> DataFrame:
+def repeated_chunks(docs: DataFrame, least: int = 128) -> DataFrame:
     """(doc_id, cuts): byte ranges of chunks that occur before, in runs of at least ``least`` bytes.
 
     A chunk repeats if an equal one lies in a document with a smaller id or
-    earlier in the same one; the first always stays.  Shorter runs are left
-    alone, for a few common words may agree by chance.  Chunks are grouped by
-    digest with partial aggregation, so one that is everywhere costs no more
-    than its rows.  Missing and empty texts have no chunks.
+    earlier in the same one; the first always stays.  Shorter runs, of up to
+    about twenty words, are left alone: they are headings and common phrases.
+    Chunks are grouped by digest with partial aggregation.  Those that make up
+    a thousandth of all repeated ones, fewer than a thousand whatever the
+    input, meet their rows where these lie; only the others are shuffled.
+    Missing and empty texts have no chunks; no documents give no rows.
     """
     all_chunks = stored(chunks(docs), "chunks")
-    first = all_chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "a")).alias("first"), F.count("*").alias("n"))
-    again = (all_chunks.join(first.where("n > 1").select("digest", "first"), "digest")
+    first = stored(all_chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "a")).alias("first"),
+                                                    F.count("*").alias("n")).where("n > 1"), "repeated")
+    many = (first.agg(F.sum("n")).first()[0] or 0) // 1000 + 1
+    frequent = F.broadcast(first.where(F.col("n") > many))
+    again = (all_chunks.join(frequent, "digest")
+             .unionByName(all_chunks.join(frequent, "digest", "left_anti").join(first, "digest"))
              .where("doc_id != first.doc_id OR a != first.a")
              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("cuts")))
     kind = "array<struct<a:bigint,b:bigint>>"
