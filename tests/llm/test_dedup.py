@@ -123,6 +123,29 @@ def test_chunks_are_found_again_after_an_insertion(spark):
     assert all((raw[e] & 0xC0) != 0x80 for e in ends[:-1])
 
 
+def test_repeated_chunks_equal_a_plain_search(spark):
+    common, heading = prose(30, 60), prose(31, 9)
+    texts = [f"{heading}\n{prose(40 + k, 30)} {common if k % 3 else ''} {prose(80 + k // 2, 25)}" for k in range(40)] + [None, "", common]
+    seen, want = set(), {}
+    for doc_id, text in enumerate(texts):
+        raw, start, runs = (text or "").encode(), 0, []
+        for end in chunk_dedup.chunk_ends(np.frombuffer(raw, np.uint8)):
+            if raw[start:end] in seen:
+                runs = runs[:-1] + [(runs[-1][0], end)] if runs and runs[-1][1] == start else runs + [(start, end)]
+            seen.add(raw[start:end])
+            start = end
+        want[doc_id] = [r for r in runs if r[1] - r[0] >= 128]
+    got = {r.doc_id: [tuple(c) for c in r.cuts] for r in chunk_dedup.repeated_chunks(docs(spark, texts)).collect()}
+    assert {d: got.get(d, []) for d in want} == want and sum(map(bool, want.values())) > 20
+
+
+def test_segments_follow_the_number_of_fingerprints(spark):
+    assert [simhash.enough_segments(n, 4) for n in (0, 10 ** 6, 10 ** 9, 10 ** 11)] == [6, 6, 7, 8]
+    texts = [prose(k % 12, 40) + (" once more" if k % 5 else "") for k in range(60)]
+    few, many = (sorted(map(tuple, simhash.near_duplicates(docs(spark, texts), segments=n).collect())) for n in (None, 8))
+    assert few == many and len({r[2] for r in few}) < 60
+
+
 def test_gear_hash_forgets_after_64_bytes():
     a, b = (np.frombuffer(x, np.uint8) for x in (b"x" * 80 + bytes(range(70)), b"y" * 5 + bytes(range(70))))
     assert chunk_dedup.gear_hashes(a)[-1] == chunk_dedup.gear_hashes(b)[-1]

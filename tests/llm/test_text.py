@@ -189,6 +189,17 @@ def test_short_questions_are_found_behind_a_label(spark):
     assert leaks(spark, ["What is the capital city of France?"], texts) == {(0, 0): True, (1, 0): False}
 
 
+def test_a_shared_instruction_alone_finds_no_question(spark):
+    # made-up questions behind one instruction
+    opening = "Read the following problem with care and write down the final answer as one whole number without any units at the end."
+    things = ["anchor", "barrel", "candle", "drawer", "engine", "fiddle", "garden", "hammer", "island", "jacket", "kettle", "ladder"]
+    items = [f"{opening} Which {a} did the old {b} keeper hide under the {a} shelf?" for a in things for b in things if a != b]
+    texts = [f"{opening} Why do rivers bend on their way through flat country?", "Task. " + items[5], items[40].upper()]
+    assert leaks(spark, items, texts).keys() >= {(1, 5), (2, 40)}
+    assert all(doc for doc, _ in leaks(spark, items, texts))
+    assert set(leaks(spark, [items[0]] * 15, [items[0]])) == {(0, i) for i in range(15)}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up insults: stems with changing endings, among neutral filler
     r = np.random.default_rng(5)

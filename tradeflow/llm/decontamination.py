@@ -149,7 +149,8 @@ class Known:
         return at[self.hashes[near] == hashes[at]]
 
 
-ITEMS = "id bigint, size int, hash bigint, at int, names int, wordy boolean, slots array<struct<at:int,item:string>>"
+ITEMS = ("id bigint, size int, hash bigint, template bigint, at int, names int, wordy boolean, "
+         "slots array<struct<at:int,item:string>>")
 HITS = "id bigint, size int, hash bigint, at int, words array<string>"
 
 
@@ -158,11 +159,12 @@ def _item_windows(least_words: int):
 
     A window is read as it is, with placeholders for numbers and units, and
     with placeholders for names too; ``names`` has a bit for each place of those.
+    The hash of the last reading is also the window's ``template``.
     Windows with fewer than ``least_words`` plain words are only read as they are.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(),
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(),
                  pa.list_(pa.struct([("at", pa.int32()), ("item", pa.string())]))]
         for part in slices(batches):
             out = []
@@ -177,9 +179,9 @@ def _item_windows(least_words: int):
                     slots = [{"at": k, "item": words[i + k]} for k in range(size) if inside[k]]
                     names = sum(1 << k for k in range(size) if inside[k] == 1)
                     readings_of = {exact: 0, typed: 0, named: names} if wordy else {exact: 0}
-                    out += [(item, size, h, i, n, wordy, slots) for h, n in readings_of.items()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 7, kinds)],
-                                  names=["id", "size", "hash", "at", "names", "wordy", "slots"])
+                    out += [(item, size, h, named, i, n, wordy, slots) for h, n in readings_of.items()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 8, kinds)],
+                                  names=["id", "size", "hash", "template", "at", "names", "wordy", "slots"])
 
     return run
 
@@ -221,7 +223,7 @@ def _known_windows(known: dict[int, tuple[np.ndarray, list[int]]]):
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run: int = 8,
-                 least_words: int = 4) -> DataFrame:
+                 least_words: int = 4, few: int = 10) -> DataFrame:
     """Benchmark items found in documents, one row per document and item.
 
     Items become templates: numbers, units and names turn into typed
@@ -238,6 +240,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     can match with other values.  ``verbatim``
     tells copies from re-parameterised questions.
 
+    An instruction that many items open with finds none of them: at least one
+    of the windows must have a template that no more than ``few`` items share,
+    or no more than share the item's rarest one.
+
     Windows with fewer than ``least_words`` plain words, as in sums and lists of
     names, match only where every value is the item's own.  An item of one word
     is found wherever the word stands.  Missing and empty texts match nothing.  The benchmark's hashes go to the tasks in blocks of a
@@ -256,21 +262,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
         known = {n: (np.sort(np.array(list(h), np.int64).view(np.uint64)), sorted(m)) for n, (h, m) in sizes.items()}
         found = source.mapInArrow(_known_windows(known), HITS)
         hits = found if hits is None else hits.unionAll(found)
-    ours = items.selectExpr("id AS item_id", "size", "hash", "at AS item_at", "wordy", "slots")
-    of_item = items.groupBy(F.col("id").alias("item_id")).agg(
-        F.countDistinct("at").alias("windows"), F.countDistinct(F.when(F.col("wordy"), F.col("at"))).alias("wordy"))
+    shares = items.groupBy("size", "template").agg(F.countDistinct("id").alias("sharing"))
+    ours = items.join(shares, ["size", "template"]).selectExpr(
+        "id AS item_id", "size", "hash", "at AS item_at", "wordy", "slots", "sharing")
+    of_item = ours.groupBy("item_id").agg(
+        F.countDistinct("item_at").alias("windows"), F.countDistinct(F.when(F.col("wordy"), F.col("item_at"))).alias("wordy"),
+        F.greatest(F.min("sharing"), F.lit(few)).alias("rare"))
     pairs = F.expr("transform(slots, s -> struct(s.item, words[s.at] AS doc))")
     aligned = (hits.withColumnRenamed("id", "doc_id").join(ours, ["size", "hash"])
                .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.collect_set(F.struct("item_at", "at", "wordy", pairs.alias("slots"))).alias("found"))
+               .agg(F.collect_set(F.struct("item_at", "at", "wordy", "sharing", pairs.alias("slots"))).alias("found"))
                .withColumn("slots", F.array_sort(F.array_distinct(F.flatten("found.slots"))))
                .withColumn("clash", F.expr("filter(slots, (s, i) -> get(slots, i - 1).item <=> s.item).item"))
                .withColumn("found", F.expr("IF(size(clash) = 0, found, "
                                            "filter(found, w -> NOT arrays_overlap(w.slots.item, clash)))"))
                .select("doc_id", "item_id", "shift", "slots", F.size("found").alias("matched"),
+                       F.array_min("found.sharing").alias("sharing"),
                        F.expr("size(filter(found, w -> w.wordy))").alias("matched_wordy"),
                        F.array_min("found.at").alias("token"))
-               .join(of_item, "item_id")
+               .join(of_item, "item_id").where("sharing <= rare")
                .where((F.col("matched") >= run) | (F.col("matched") >= share * F.col("windows"))
                       | (F.col("matched_wordy") > 0) & (F.col("matched_wordy") >= share * F.col("wordy"))))
     return (aligned.groupBy("doc_id", "item_id")
