@@ -121,7 +121,15 @@ def shared_neighbour_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     return met.join(least, "at").selectExpr("node AS a", "b").where("a != b")
 
 
-def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, segments: int = 6,
+def enough_segments(nodes: int, max_bits: int) -> int:
+    """The fewest segments, at least two more than ``max_bits``, whose blocks hold about 64 of ``nodes`` even fingerprints."""
+    segments = max_bits + 2
+    while segments < BITS and nodes >> (BITS * (segments - max_bits) // segments) > 64:
+        segments += 1
+    return segments
+
+
+def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, segments: int | None = None,
                     block: int = BLOCK) -> DataFrame:
     """(doc_id, fingerprint, component_id) per document; documents are linked at ``max_bits`` differing bits or fewer.
 
@@ -130,17 +138,18 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, segments
     segments, so nodes meet in blocks keyed by such agreeing segments;
     pigeonring chains prune a block's pairs before the Hamming check.  More
     segments make the keys longer and the blocks smaller, for more rows per
-    node: 6 suits up to about a hundred million documents, 8 many billions.
+    node; unless given, their number follows the number of fingerprints.
     Blocks of more than ``block`` nodes are linked through shared neighbours instead.
 
     Missing and empty texts have fingerprint 0 and are linked like any other;
     no documents give an empty result.  Columns other than ``doc_id`` and
     ``text`` are not read.  ``component_id`` is the smallest ``doc_id`` reachable.
     """
-    if max_bits % 2 or not 0 <= max_bits < segments:
+    if max_bits % 2 or not 0 <= max_bits < (segments or BITS):
         raise ValueError("max_bits must be even and less than segments")
     marked = stored(fingerprints(docs, words), "fingerprints")
     nodes = marked.groupBy("fp").agg(F.min("doc_id").alias("node"))
+    segments = segments or enough_segments(nodes.count(), max_bits)
     bounds = segment_bounds(segments)
     keys = []
     for k, chosen in enumerate(combinations(range(segments), segments - max_bits)):
