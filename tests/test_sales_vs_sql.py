@@ -15,7 +15,6 @@ CASES = [
     (S.retained_retailers, S.RETAINED_RETAILERS_SQL),
     (S.active_retailers_either_month, S.ACTIVE_RETAILERS_EITHER_MONTH_SQL),
     (S.retailers_without_sales, S.RETAILERS_WITHOUT_SALES_SQL),
-    (S.invoice_search, S.INVOICE_SEARCH_SQL),
     (S.third_highest_invoice, S.THIRD_HIGHEST_INVOICE_SQL),
     (S.invoice_page, S.INVOICE_PAGE_SQL),
     (S.top_skus_per_zone, S.TOP_SKUS_PER_ZONE_SQL),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions import calendar
 from tradeflow.functions.calendar import period_days, restrict_to_days, to_date
 from tradeflow.functions.codes import norm, total
-from tradeflow.operators.lines import distinct_lines, optional_filter
+from tradeflow.operators.lines import distinct_lines
 from tradeflow.sources.tables import load
 
 
@@ -297,39 +297,9 @@ WHERE NOT EXISTS (
 
 
 # --------------------------------------------------------------------------
-# Search, invoice totals, n-th highest and paging.
+# Invoice totals, n-th highest and paging.
 # --------------------------------------------------------------------------
 
-def search_lines(sales: DataFrame, dist_code=None, retailer_code=None, sku=None,
-                 from_date=None, to_date_=None) -> DataFrame:
-    """Invoice lines matching the supplied criteria; a missing criterion does not filter."""
-    def eq(col, v):
-        return None if v is None else norm(col) == norm(F.lit(v))
-    preds = {
-        "dist_code": eq("dist_code", dist_code),
-        "retailer_code": eq("retailer_code", retailer_code),
-        "sku": eq("sku", sku),
-        "from_date": None if from_date is None else F.col("invoice_date") >= F.lit(to_date(from_date)),
-        "to_date": None if to_date_ is None else F.col("invoice_date") <= F.lit(to_date(to_date_)),
-    }
-    cols = ["line_id", "dist_code", "retailer_code", "sku", "invoice_date", "qty", "gross_amount"]
-    return distinct_lines(optional_filter(sales, preds).select(*cols))
-
-
-def invoice_search(spark: SparkSession, base: str, dist_code="10000000", retailer_code=None,
-                   sku="SK100001", from_date="2024-04-01", to_date=None) -> DataFrame:
-    """Search invoice lines by optional criteria."""
-    return search_lines(load(spark, base, "invoice_lines"), dist_code, retailer_code, sku, from_date, to_date)
-
-
-INVOICE_SEARCH_SQL = """
-SELECT DISTINCT line_id, dist_code, retailer_code, sku, invoice_date, qty, gross_amount
-FROM invoice_lines
-WHERE upper(trim(dist_code)) = '10000000' AND upper(trim(sku)) = 'SK100001'
-  AND invoice_date >= DATE '2024-04-01'
-"""
-
-
 def invoice_totals(sales: DataFrame) -> DataFrame:
     """Total and first date per invoice ``(normalised dist_code, invoice_no)``."""
     lines = distinct_lines(sales.select("line_id", "dist_code", "invoice_no", "invoice_date", "gross_amount"))
