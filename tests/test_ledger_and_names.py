@@ -78,6 +78,15 @@ def test_every_planted_misspelling_is_found(spark):
     assert got == matches_by_brute_force(rows) and sum(("D1", f"A{i}", f"B{i}") in got for i in range(120)) == 120
 
 
+def test_names_and_their_keys_are_never_broadcast(spark, tmp_path):
+    # A small file of made-up names: Spark expects little from it, however many keys the names have.
+    spark.createDataFrame([("D1", f"R{i}", f"shop {i} " + "x" * 200) for i in range(50)],
+                          "dist_code string, retailer_code string, retailer_name string").write.parquet(f"{tmp_path}/r")
+    found = masters.name_matches(spark.read.parquet(f"{tmp_path}/r"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() > 0
+
+
 def test_report_values_are_never_read_as_sql(spark, sf_dir):
     total = sum(r.lines for r in sales.distributor_feed_report(spark, sf_dir).collect())
     for text in ("' OR '1'='1", "10000000' --", "x'; DROP TABLE pending_lines; --", '"'):

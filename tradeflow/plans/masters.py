@@ -241,6 +241,7 @@ def name_matches(retailers: DataFrame) -> DataFrame:
 
     Names are compared in lower case with single blanks.  Codes with one name
     collapse before names are compared, and meet again only where they match.
+    Names are as many as retailers, so they are merged, not broadcast.
     """
     name = F.trim(F.regexp_replace(F.lower("retailer_name"), r"(?U)\s+", " "))
     held = retailers.select(norm("dist_code").alias("dist_code"), norm("retailer_code").alias("code"), name.alias("name")).distinct()
@@ -248,7 +249,8 @@ def name_matches(retailers: DataFrame) -> DataFrame:
     near = one_edit_apart(held, "dist_code", "name").withColumn("edits", F.lit(1))
     of_a = held.select("dist_code", F.col("name").alias("a"), F.col("code").alias("_a"))
     of_b = held.select("dist_code", F.col("name").alias("b"), F.col("code").alias("_b"))
-    pairs = equal.unionByName(near).join(of_a, ["dist_code", "a"]).join(of_b, ["dist_code", "b"])
+    pairs = (equal.unionByName(near).join(of_a.hint("merge"), ["dist_code", "a"])
+             .join(of_b.hint("merge"), ["dist_code", "b"]))
     # Equal names meet in both orders, names one edit apart in one.
     return (pairs.where("_a < _b OR (edits = 1 AND _a != _b)")
             .groupBy("dist_code", F.least("_a", "_b").alias("code_a"), F.greatest("_a", "_b").alias("code_b"))
