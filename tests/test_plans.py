@@ -1,10 +1,14 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import datetime as dt
 import re
+from decimal import Decimal
 
 import pytest
 
-from tradeflow.plans import key_accounts, replenishment, sales, stock, subtotals, trends
+from tradeflow.plans import key_accounts, publishing, replenishment, sales, stock, subtotals, trends
+from tradeflow.sources import sinks
+from tradeflow.sources.tables import INVOICE_COLUMNS, SCHEMAS
 
 
 def plan(df) -> str:
@@ -52,3 +56,21 @@ def test_top_k_limits_before_the_shuffle(spark, sf_dir):
 def test_fixed_dimensions_are_broadcast(spark, sf_dir):
     text = plan(replenishment.in_transit_stock(spark, sf_dir))
     assert "BroadcastHashJoin" in text
+
+
+def feed(spark, folder, lines, files=1):
+    """An invoice feed of made-up lines, given as (line_id, dist_code, invoice_no, qty, wds_amount)."""
+    rows = [tuple({"line_id": i, "dist_code": d, "invoice_no": n, "invoice_date": dt.date(2024, 8, 1), "qty": q,
+                   "wds_amount": Decimal(a)}.get(c) for c in INVOICE_COLUMNS) for i, d, n, q, a in lines]
+    spark.createDataFrame(rows, SCHEMAS["invoice_lines"]).repartitionByRange(files, "line_id").write.parquet(
+        f"{folder}/invoice_lines.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job, left", [(publishing.invoice_line_dedup, 3)])
+def test_whole_lines_are_shuffled_before_copies_are_looked_for(spark, tmp_path, monkeypatch, job, left):
+    base = feed(spark, tmp_path, [(1, "D1", "A", 2, 5), (2, "D1", "A", -2, 5), (3, "D1", "B", 2, 5)] * 2)
+    written, write = [], sinks.write_version
+    monkeypatch.setattr(sinks, "write_version", lambda df, *a, **k: written.append(plan(df)) or write(df, *a, **k))
+    assert job(spark, base).count() == left
+    assert written and all(text.rindex("HashAggregate") < text.index("Exchange") for text in written)

@@ -32,6 +32,16 @@ def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
     return df.distinct()
 
 
+def distinct_whole_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
+    """``distinct_lines`` for lines with all their columns.
+
+    Lines are shuffled before copies are looked for.  Few lines have copies,
+    so looking in each piece of the input first would remove next to nothing,
+    yet hold the piece in memory, however large it is.
+    """
+    return distinct_lines(df.repartition(*df.columns), key)
+
+
 def optional_filter(df: DataFrame, predicates: dict[str, Column | None]) -> DataFrame:
     """AND together only the supplied predicates; a ``None`` one does not filter.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.calendar import period_days, restrict_to_days, to_timestamp
 from tradeflow.functions.codes import norm, total
-from tradeflow.operators.lines import distinct_lines
+from tradeflow.operators.lines import distinct_lines, distinct_whole_lines
 from tradeflow.session import new_run_id
 from tradeflow.sources import journal, sinks
 from tradeflow.sources.paths import list_files
@@ -23,7 +23,7 @@ from tradeflow.sources.tables import INVOICE_COLUMNS, SCHEMAS, load, range_parti
 
 def invoice_line_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Write the invoice feed with re-extracted copies removed; return it read back."""
-    _, back = sinks.write_version(distinct_lines(load(spark, base, "invoice_lines")), spark, "sale_line_dedup")
+    _, back = sinks.write_version(distinct_whole_lines(load(spark, base, "invoice_lines")), spark, "sale_line_dedup")
     return back.select(*INVOICE_COLUMNS)
 
 
@@ -167,7 +167,7 @@ def incremental_extract(spark: SparkSession, base: str, source: str, target: str
     rows = load(spark, base, source).where(F.col("created_at") <= F.lit(to_timestamp(upper)))
     if start is not None:
         rows = rows.where(F.col("created_at") > F.lit(start))
-    window = distinct_lines(rows).checkpoint()
+    window = distinct_whole_lines(rows).checkpoint()
     path = sinks.table_dir(spark, target)
     new = window
     if exists(spark, path):
