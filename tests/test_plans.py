@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tradeflow.plans import key_accounts, publishing, replenishment, sales, stock, subtotals, trends
+from tradeflow.plans import key_accounts, publishing, quality, replenishment, sales, stock, subtotals, trends
 from tradeflow.sources import sinks
 from tradeflow.sources.tables import INVOICE_COLUMNS, SCHEMAS
 
@@ -67,7 +67,7 @@ def feed(spark, folder, lines, files=1):
     return str(folder)
 
 
-@pytest.mark.parametrize("job, left", [(publishing.invoice_line_dedup, 3)])
+@pytest.mark.parametrize("job, left", [(publishing.invoice_line_dedup, 3), (quality.invoice_line_rules, 1)])
 def test_whole_lines_are_shuffled_before_copies_are_looked_for(spark, tmp_path, monkeypatch, job, left):
     base = feed(spark, tmp_path, [(1, "D1", "A", 2, 5), (2, "D1", "A", -2, 5), (3, "D1", "B", 2, 5)] * 2)
     written, write = [], sinks.write_version

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.codes import is_yes, norm
-from tradeflow.operators.lines import distinct_lines, union_tagged
+from tradeflow.operators.lines import distinct_lines, distinct_whole_lines, union_tagged
 from tradeflow.sources.tables import load
 
 FEEDS = {"sales": "invoice_lines", "undelivered": "pending_lines", "returns": "return_lines"}
@@ -196,8 +196,8 @@ def invoice_line_rules(spark: SparkSession, base: str) -> DataFrame:
     from tradeflow.sources.sinks import write_version
     checked, run = check_line_rules(load(spark, base, "invoice_lines"), LINE_RULES), new_run_id()
     broken = F.size("failed") > 0
-    write_version(distinct_lines(checked.where(~broken).drop("failed")), spark, "invoice_lines_accepted", run_id=run)
-    _, quarantine = write_version(distinct_lines(checked.where(broken)), spark, "invoice_lines_quarantine", run_id=run)
+    write_version(distinct_whole_lines(checked.where(~broken).drop("failed")), spark, "invoice_lines_accepted", run_id=run)
+    _, quarantine = write_version(distinct_whole_lines(checked.where(broken)), spark, "invoice_lines_quarantine", run_id=run)
     return quarantine.select("line_id", "failed")
 
 
