@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tradeflow.plans import key_accounts, publishing, quality, replenishment, sales, stock, subtotals, trends
-from tradeflow.sources import sinks
-from tradeflow.sources.tables import INVOICE_COLUMNS, SCHEMAS
+from tradeflow.sources import paths, sinks
+from tradeflow.sources.tables import INVOICE_COLUMNS, SCHEMAS, range_partitions
 
 
 def plan(df) -> str:
@@ -74,3 +74,8 @@ def test_whole_lines_are_shuffled_before_copies_are_looked_for(spark, tmp_path,
     monkeypatch.setattr(sinks, "write_version", lambda df, *a, **k: written.append(plan(df)) or write(df, *a, **k))
     assert job(spark, base).count() == left
     assert written and all(text.rindex("HashAggregate") < text.index("Exchange") for text in written)
+
+
+def test_sorted_partitions_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(paths, "stored_bytes", lambda *_: 64 << 30)
+    assert range_partitions(spark, "any", "invoice_lines") >= 2048
