@@ -79,3 +79,13 @@ def test_whole_lines_are_shuffled_before_copies_are_looked_for(spark, tmp_path,
 def test_sorted_partitions_stay_small(spark, monkeypatch):
     monkeypatch.setattr(paths, "stored_bytes", lambda *_: 64 << 30)
     assert range_partitions(spark, "any", "invoice_lines") >= 2048
+
+
+def test_withdrawal_sorts_one_file_at_a_time(spark, tmp_path):
+    base = feed(spark, tmp_path, [(i, f"D{i % 2}", "A", 1, 5) for i in range(400)], files=20)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        files = publishing.withdraw_lines(spark, f"{base}/invoice_lines.parquet", "D1")
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(files) > 10 and spark.read.parquet(*files.values()).count() == 200

@@ -97,7 +97,8 @@ INVOICE_CLUSTERED_COPY_SQL = "SELECT * FROM invoice_lines"
 def withdraw_lines(spark: SparkSession, folder: str, dist_code: str) -> dict[str, str]:
     """Take one distributor's lines out of the table in ``folder``; returns its files by their first names.
 
-    Only files that hold such lines are written anew, beside the old ones.
+    Only files that hold such lines are written anew, beside the old ones and
+    as many, so a task sorts no more than one file's worth of lines.
     Then the new files become current in one step, so a withdrawal that
     fails leaves the table as it was.
     """
@@ -112,7 +113,9 @@ def withdraw_lines(spark: SparkSession, folder: str, dist_code: str) -> dict[str
     if not old:
         return files
     place = f"{folder}/_rewritten/{new_run_id()}"
-    spark.read.parquet(*old.values()).where(~theirs).sortWithinPartitions("dist_code", "invoice_date", "line_id").write.parquet(place)
+    order = ["dist_code", "invoice_date", "line_id"]
+    (spark.read.parquet(*old.values()).where(~theirs).repartitionByRange(len(old), *order)
+     .sortWithinPartitions(*order).write.parquet(place))
     new = {f"{place}/{name}" for name in list_files(spark, place) if name.startswith("part-")}
     sinks.swap_files(spark, folder, dict.fromkeys(old) | {path.removeprefix(f"{folder}/"): path for path in new})
     return sinks.current_files(spark, folder)
