@@ -89,3 +89,12 @@ def test_withdrawal_sorts_one_file_at_a_time(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert len(files) > 10 and spark.read.parquet(*files.values()).count() == 200
+
+
+def test_invoice_amounts_need_no_second_copy_of_the_lines(spark, tmp_path):
+    base = feed(spark, tmp_path, [(2, "D1", "A", 1, 5), (1, "D1", "A", 1, 7), (1, "D1", "A", 1, 7), (3, None, "A", 1, 9),
+                                  (None, "D1", "A", 1, 4), (None, "D1", "B", 1, 4)])
+    found = key_accounts.invoice_amount_first_line(spark, base)
+    assert "HashAggregate" not in plan(found) and plan(found).count("Exchange") == 1
+    assert sorted((r.line_id or 0, r.invoice_no, r.wds_amount) for r in found.collect()) == [
+        (0, "A", 0), (0, "B", 0), (1, "A", 7), (2, "A", 0), (3, "A", 9)]

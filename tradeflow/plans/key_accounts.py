@@ -178,15 +178,21 @@ def monthly_key_account_returns(spark: SparkSession, base: str, as_of="2024-09-1
 def first_line_amount(lines: DataFrame, invoice: list[str], amount: str) -> DataFrame:
     """Keep an invoice-level amount on the invoice's lowest ``line_id``, zero elsewhere.
 
-    The lines are clustered once by invoice; the copy removal (a
-    ``distinct`` over the line, whose copies are identical) and the
-    per-invoice window both reuse that clustering, so the job needs one shuffle.  An invoice is small, and a
-    large distributor's invoices spread over many partitions.
+    The lines are clustered once by invoice and sorted within it, which puts
+    the lowest ``line_id`` first and copies of a line side by side.  One shuffle
+    and one sort serve both, and no second copy of the lines is held in memory.
+    An invoice is small, and a large distributor's invoices spread over many
+    partitions.
     """
-    keyed = lines.repartition(*invoice).distinct()
-    w = Window.partitionBy(*invoice)
+    rest = [c for c in lines.columns if c not in (*invoice, "line_id")]
+    w = Window.partitionBy(*invoice).orderBy(F.col("line_id").asc_nulls_last(), *rest)
+    copy = F.row_number().over(w) > 1
+    for c in ("line_id", *rest):
+        copy = copy & F.lag(c).over(w).eqNullSafe(F.col(c))
     keep = F.col("line_id") == F.min("line_id").over(w)
-    return keyed.withColumn(amount, F.when(keep, F.col(amount)).otherwise(F.lit(0).cast("decimal(18,2)")))
+    kept = F.when(keep, F.col(amount)).otherwise(F.lit(0).cast("decimal(18,2)"))
+    marked = lines.withColumns({"_copy": copy, "_kept": kept})
+    return marked.where(~F.col("_copy")).withColumn(amount, F.col("_kept")).drop("_copy", "_kept")
 
 
 def invoice_amount_first_line(spark: SparkSession, base: str) -> DataFrame:
